@@ -29,6 +29,14 @@ def from_micros(us: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.col(us) if isinstance(us, str) else us, epoch())
 
 
+def instant(ts: Column | str) -> Column:
+    """The UTC instant (TIMESTAMP) of a UTC wall time (TIMESTAMP_NTZ).
+
+    Streaming watermarks require TIMESTAMP; the conversion goes through epoch
+    microseconds, so it does not depend on the session time zone."""
+    return F.timestamp_micros(to_micros(ts))
+
+
 def floor_micros(us: Column, step_us: int) -> Column:
     """Largest multiple of ``step_us`` at or below ``us`` (works below zero too)."""
     return us - F.pmod(us, F.lit(step_us))

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 import framestream
 from framestream import schemas as S
@@ -185,7 +184,6 @@ def detector_flag_agreement(frames: DataFrame, per_identity: DataFrame) -> DataF
 
 
 __all__ = [
-    "T",
     "boxes_per_identity",
     "detect_faces",
     "detector_flag_agreement",

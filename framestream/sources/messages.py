@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framestream import schemas as S
 from framestream.functions import times
-from framestream.sources.tables import table_path
+from framestream.sources.tables import stream_path, table_path
 
 _COLUMNS = [f.name for f in S.MESSAGES_SCHEMA.fields]
 
@@ -67,7 +67,7 @@ def read_messages(
         reader = spark.readStream.schema(S.MESSAGES_SCHEMA).format(format).options(**options)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.load(path)
+        df = reader.load(stream_path(spark, path))
     else:
         df = spark.read.schema(S.MESSAGES_SCHEMA).format(format).options(**options).load(path)
     df = df.select(*_COLUMNS)
