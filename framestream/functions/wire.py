@@ -15,7 +15,7 @@ column that Catalyst prunes whenever a job does not use the pixels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framestream import schemas as S
@@ -49,30 +49,46 @@ def is_padded_base64(data: Column) -> Column:
     return (F.length(data) % 4 == 0) & data.rlike(_BASE64_CHARS)
 
 
-def parse_value(value: Column) -> Column:
-    """Parse a wire ``value`` (BINARY) into a struct of typed fields and an error.
+_SHORT = {"cameraId": "cam", "frameId": "fid", "timestamp": "ts", "rows": "rows", "cols": "cols", "data": "data", "face": "face"}
 
-    Returned struct fields: camera_id INT, frame_id BIGINT, event_time
-    TIMESTAMP_NTZ, height INT, width INT, face INT, data STRING (still base64),
-    error STRING.  Typed fields are null for 'unreadable' and 'missing'.
+
+def with_parsed(df: DataFrame, value: str = "value", name: str = "_p") -> DataFrame:
+    """Add struct column ``name``: the parse of wire values in column ``value``.
+
+    Struct fields: camera_id INT, frame_id BIGINT, event_time TIMESTAMP_NTZ,
+    height INT, width INT, face INT, data STRING (still base64) and error
+    STRING.  Typed fields are null for 'unreadable' and 'missing'.
+
+    The work is staged in three projections -- parse the text once, read the
+    field types and values once, then classify -- so that no expensive
+    expression is evaluated again inside the branches of a CASE.
     """
-    text = value.cast("string")
-    utf8_ok = value.isNotNull() & F.is_valid_utf8(text)
-    v = F.when(utf8_ok, F.try_parse_json(text))
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
+    keep = [F.col(c) for c in df.columns]
+    text = F.col(value).cast("string")
+    utf8_ok = F.col(value).isNotNull() & F.is_valid_utf8(text)
+    a = df.select(*keep, utf8_ok.alias("_w_utf8"), F.when(utf8_ok, F.try_parse_json(text)).alias("_w_v"))
+
+    v = F.col("_w_v")
+    fields = [F.schema_of_variant(v).startswith("OBJECT<").alias("_w_obj")]
+    for field, short in _SHORT.items():
+        fields.append(_json_type(v, field).alias(f"_w_t_{short}"))
+    for field in _INT_FIELDS:
+        fields.append(F.try_variant_get(v, f"$.{field}", "bigint").alias(f"_w_{_SHORT[field]}"))
+    fields.append(F.try_variant_get(v, "$.timestamp", "decimal(38,6)").alias("_w_ts"))
+    fields.append(F.try_variant_get(v, "$.data", "string").alias("_w_data"))
+    b = a.select(*keep, "_w_utf8", (v.isNull()).alias("_w_vnull"), *fields)
 
-    types = {name: _json_type(v, name) for name in S.WIRE_FIELDS}
     wrong = []
     absent = []
-    for name, t in types.items():
+    for field, short in _SHORT.items():
+        t = F.col(f"_w_t_{short}")
         present = t.isNotNull() & (t != F.lit("VOID"))
         absent.append(~present)
-        if name in _INT_FIELDS:
-            lo, hi = _INT_RANGES[_INT_FIELDS[name]]
-            as_long = F.try_variant_get(v, f"$.{name}", "bigint")
-            fits = (t == F.lit("BIGINT")) & as_long.between(lo, hi)
+        if field in _INT_FIELDS:
+            lo, hi = _INT_RANGES[_INT_FIELDS[field]]
+            fits = (t == F.lit("BIGINT")) & F.col(f"_w_{short}").between(lo, hi)
             wrong.append(present & ~F.coalesce(fits, F.lit(False)))
-        elif name == "timestamp":
+        elif field == "timestamp":
             numeric = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT")) | t.startswith("DECIMAL(")
             wrong.append(present & ~numeric)
         else:  # data
@@ -84,17 +100,23 @@ def parse_value(value: Column) -> Column:
             out = out | c
         return out
 
-    unreadable = (~utf8_ok) | v.isNull() | ~F.coalesce(is_object, F.lit(False)) | any_of(wrong)
+    unreadable = ~F.col("_w_utf8") | F.col("_w_vnull") | ~F.coalesce(F.col("_w_obj"), F.lit(False)) | any_of(wrong)
     missing = any_of(absent)
-
-    camera_id = F.try_variant_get(v, "$.cameraId", "int")
-    frame_id = F.try_variant_get(v, "$.frameId", "bigint")
-    rows = F.try_variant_get(v, "$.rows", "int")
-    cols = F.try_variant_get(v, "$.cols", "int")
-    face = F.try_variant_get(v, "$.face", "int")
-    seconds = F.try_variant_get(v, "$.timestamp", "decimal(38,6)")
-    micros = (seconds * F.lit(1_000_000)).cast("bigint")
-    data = F.try_variant_get(v, "$.data", "string")
+    c = b.select(*keep, *[F.col(x) for x in b.columns if x.startswith("_w_")], unreadable.alias("_w_unreadable"), missing.alias("_w_missing"))
+    out = c.select(*keep, _classified().alias(name))
+    return out
+
+
+def _classified() -> Column:
+    camera_id = F.col("_w_cam").cast("int")
+    frame_id = F.col("_w_fid")
+    rows = F.col("_w_rows").cast("int")
+    cols = F.col("_w_cols").cast("int")
+    face = F.col("_w_face").cast("int")
+    micros = (F.col("_w_ts") * F.lit(1_000_000)).cast("bigint")
+    data = F.col("_w_data")
+    unreadable = F.col("_w_unreadable")
+    missing = F.col("_w_missing")
 
     expected = rows.cast("bigint") * cols.cast("bigint") * 3
     bad_payload = ~is_padded_base64(data)

@@ -43,10 +43,9 @@ def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = ())
     record (such as digests of ``value``).  Nothing raises on bad input.
     """
     raw = ["msg_key", "value"] if keep_raw else []
-    parsed = messages.select(
-        *S.RECORD_KEY, "broker_time", *raw, *extra, wire.parse_value(F.col("value")).alias("_p")
-    )
-    extra_names = [c for c in parsed.columns if c not in (*S.RECORD_KEY, "broker_time", *raw, "_p")]
+    selected = messages.select(*S.RECORD_KEY, "broker_time", *(["msg_key"] if keep_raw else []), "value", *extra)
+    parsed = wire.with_parsed(selected, "value", "_p")
+    extra_names = [c for c in parsed.columns if c not in (*S.RECORD_KEY, "broker_time", "msg_key", "value", "_p")]
     return parsed.select(
         *S.RECORD_KEY,
         "broker_time",
