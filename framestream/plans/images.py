@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framestream import schemas as S
-from framestream.functions import pixels
+from framestream.functions import pixels, times
 from framestream.operators import detection, images
 from framestream.plans.batch import records, valid
 from framestream.sources import tables
@@ -97,6 +97,27 @@ def draw_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.draw_boxes(frames, "boxes").select(*S.RECORD_KEY, "n_boxes", "payload")
 
 
+def backfill_detected_face_counts(
+    spark: SparkSession, data_dir: str, model: str = DEFAULT_CASCADE, interval: str = "2 seconds"
+) -> DataFrame:
+    """Re-score archived frames with a cascade and count, per camera and
+    capture window, the frames scanned and those with a detected or sent face."""
+    cascade = detection.load_cascade(tables.read_cascade_nodes(spark, data_dir), model)
+    found = detection.detect_faces(valid(spark, data_dir), cascade)
+    n = F.coalesce(F.size("boxes"), F.lit(0))
+    flagged = found.select(
+        "camera_id",
+        times.floor_time("event_time", times.parse_interval_us(interval)).alias("window_start"),
+        (n > 0).alias("_detected"),
+        F.when(n > 0, F.lit(1)).otherwise(F.col("face")).alias("face"),
+    )
+    return flagged.groupBy("camera_id", "window_start").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(F.col("_detected"), 1)).alias("detected_frames"),
+        F.count(F.when(F.col("face") == 1, 1)).alias("face_frames"),
+    )
+
+
 def detect_faces(spark: SparkSession, data_dir: str, model: str = DEFAULT_CASCADE) -> DataFrame:
     """Score every valid frame with a cascade from ``cascade_nodes`` and
     return its grouped boxes and the resulting (sticky) face flag."""
