@@ -69,7 +69,23 @@ def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()
     the result is the same, and the de-duplicating shuffle then carries only
     the parsed columns a job actually uses rather than the raw JSON.
     """
-    return distinct_records(parse_frames(messages, keep_raw=keep_raw, extra=extra))
+    parsed = parse_frames(messages, keep_raw=keep_raw, extra=extra)
+    columns = parsed.columns
+    # The error travels through the de-duplicating aggregate as a small
+    # integer: with only fixed-width columns Spark can use a hash aggregate
+    # instead of sorting every record.
+    code = F.lit(0)
+    for i, err in enumerate(_ERRORS, start=1):
+        code = F.when(F.col("error") == err, F.lit(i)).otherwise(code)
+    coded = parsed.withColumn("_err", code.cast("tinyint")).drop("error")
+    deduped = distinct_records(coded)
+    error = F.lit(None).cast("string")
+    for i, err in enumerate(_ERRORS, start=1):
+        error = F.when(F.col("_err") == i, F.lit(err)).otherwise(error)
+    return deduped.withColumn("error", error).select(*columns)
+
+
+_ERRORS = (S.ERR_UNREADABLE, S.ERR_MISSING, S.ERR_BAD_PAYLOAD, S.ERR_BAD_IMAGE)
 
 
 def valid_frames(records: DataFrame) -> DataFrame:

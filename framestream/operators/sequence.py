@@ -15,6 +15,10 @@ those summary rows (per key, ordered by bucket) yields the carry-in of every
 bucket, and a join on ``(key, bucket)`` adds it back.  The large input is
 shuffled once, by ``(key, bucket)``; only the summaries are ordered per key.
 
+Each summary is aggregated from the windowed rows, which are already
+partitioned by ``(key, bucket)``, so it adds no shuffle of the large side,
+and the window's input exchange is shared by both branches.
+
 The results equal the single-window computation exactly.  Ordering columns
 must make the order total within a key (add a unique tie-breaker).
 """
@@ -69,11 +73,11 @@ def row_number(
     start: int = 1,
 ) -> DataFrame:
     """Add ``name`` = position of each row within its key, from ``start``."""
-    df = _with_bucket(df, bucket)
     local = Window.partitionBy(*by, "_bucket").orderBy(*_cols(order))
-    counts = df.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = _with_bucket(df, bucket).withColumn("_local", F.row_number().over(local))
+    counts = w.groupBy(*by, "_bucket").agg(F.max("_local").alias("_cnt"))
     counts = _carry(counts, by, F.sum("_cnt"), "_before").select(*by, "_bucket", "_before")
-    out = _join_back(df.withColumn("_local", F.row_number().over(local)), counts, by)
+    out = _join_back(w, counts, by)
     return out.withColumn(
         name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + F.lit(start - 1)).cast("bigint")
     ).drop("_bucket", "_local", "_before")
@@ -89,14 +93,17 @@ def previous_row(
 ) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the previous row of the same key
     in ``order`` (null for the key's first row)."""
-    df = _with_bucket(df, bucket)
     rec = F.struct(*[F.col(c).alias(c) for c in cols])
     order_key = F.struct(*_cols(order))
     local = Window.partitionBy(*by, "_bucket").orderBy(*_cols(order))
-    last = df.groupBy(*by, "_bucket").agg(F.max_by(rec, order_key).alias("_last"))
+    w = (
+        _with_bucket(df, bucket)
+        .withColumn("_lp", F.lag(rec).over(local))
+        .withColumn("_first", F.row_number().over(local) == 1)
+    )
+    last = w.groupBy(*by, "_bucket").agg(F.max_by(rec, order_key).alias("_last"))
     last = _carry(last, by, F.last("_last"), "_carry").select(*by, "_bucket", "_carry")
-    out = df.withColumn("_lp", F.lag(rec).over(local)).withColumn("_first", F.row_number().over(local) == 1)
-    out = _join_back(out, last, by)
+    out = _join_back(w, last, by)
     return out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lp"))).drop(
         "_bucket", "_lp", "_first", "_carry"
     )
@@ -113,12 +120,12 @@ def running_sum(
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the key's rows up to this one
     (or strictly before it); nulls add nothing, an empty sum is 0."""
-    df = _with_bucket(df.withColumn("_v", value), bucket)
     end = Window.currentRow if include_current else -1
     local = Window.partitionBy(*by, "_bucket").orderBy(*_cols(order)).rowsBetween(_PRECEDING, end)
-    totals = df.groupBy(*by, "_bucket").agg(F.sum("_v").alias("_tot"))
+    w = _with_bucket(df.withColumn("_v", value), bucket).withColumn("_local", F.sum("_v").over(local))
+    totals = w.groupBy(*by, "_bucket").agg(F.sum("_v").alias("_tot"))
     totals = _carry(totals, by, F.sum("_tot"), "_before").select(*by, "_bucket", "_before")
-    out = _join_back(df.withColumn("_local", F.sum("_v").over(local)), totals, by)
+    out = _join_back(w, totals, by)
     return out.withColumn(
         name, F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     ).drop("_bucket", "_v", "_local", "_before")
@@ -135,12 +142,12 @@ def running_max(
 ) -> DataFrame:
     """Add ``name`` = maximum of ``value`` over the key's rows up to this one
     (or strictly before it); null when there is none."""
-    df = _with_bucket(df.withColumn("_v", value), bucket)
     end = Window.currentRow if include_current else -1
     local = Window.partitionBy(*by, "_bucket").orderBy(*_cols(order)).rowsBetween(_PRECEDING, end)
-    tops = df.groupBy(*by, "_bucket").agg(F.max("_v").alias("_top"))
+    w = _with_bucket(df.withColumn("_v", value), bucket).withColumn("_local", F.max("_v").over(local))
+    tops = w.groupBy(*by, "_bucket").agg(F.max("_v").alias("_top"))
     tops = _carry(tops, by, F.max("_top"), "_before").select(*by, "_bucket", "_before")
-    out = _join_back(df.withColumn("_local", F.max("_v").over(local)), tops, by)
+    out = _join_back(w, tops, by)
     return out.withColumn(name, F.greatest(F.col("_before"), F.col("_local"))).drop(
         "_bucket", "_v", "_local", "_before"
     )
@@ -156,16 +163,18 @@ def running_last(
 ) -> DataFrame:
     """Add ``name`` = the last non-null ``value`` over the key's rows up to and
     including this one; null when there is none."""
-    df = _with_bucket(df.withColumn("_v", value), bucket)
     order_cols = _cols(order)
     local = Window.partitionBy(*by, "_bucket").orderBy(*order_cols).rowsBetween(_PRECEDING, Window.currentRow)
+    w = _with_bucket(df.withColumn("_v", value), bucket).withColumn(
+        "_local", F.last("_v", ignorenulls=True).over(local)
+    )
     # every bucket gets a summary row (null when it holds no value), so a
     # bucket without values still receives the carry of the buckets before it
-    lasts = df.groupBy(*by, "_bucket").agg(
+    lasts = w.groupBy(*by, "_bucket").agg(
         F.max_by(F.col("_v"), F.when(F.col("_v").isNotNull(), F.struct(*order_cols))).alias("_lastv")
     )
     lasts = _carry(lasts, by, F.last("_lastv", ignorenulls=True), "_before").select(*by, "_bucket", "_before")
-    out = _join_back(df.withColumn("_local", F.last("_v", ignorenulls=True).over(local)), lasts, by)
+    out = _join_back(w, lasts, by)
     return out.withColumn(name, F.coalesce(F.col("_local"), F.col("_before"))).drop(
         "_bucket", "_v", "_local", "_before"
     )

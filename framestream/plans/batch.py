@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from framestream import schemas as S
 from framestream.operators import capture, clips, frames, health, ordering, playback, timeline
 from framestream.functions import times
-from framestream.sources import messages, tables
+from framestream.sources import messages, storage, tables
 
 
 # -- shared inputs ----------------------------------------------------------
@@ -115,7 +115,9 @@ def dedupe_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _identities(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return timeline.frame_identities(valid(spark, data_dir), *extra)
+    """Distinct frame identities, materialised once: every timeline job walks
+    them in several branches (window, per-bucket summary, final grouping)."""
+    return storage.materialize(timeline.frame_identities(valid(spark, data_dir), *extra))
 
 
 def collector_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,18 +134,20 @@ def resolution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     digested = valid(spark, data_dir).withColumn("digest", F.sha2(F.col("payload"), 256)).drop("payload")
-    return timeline.frozen_feed_runs(timeline.frame_identities(digested, "height", "width", "digest"))
+    ids = storage.materialize(timeline.frame_identities(digested, "height", "width", "digest"))
+    return timeline.frozen_feed_runs(ids)
 
 
 def face_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valid(spark, data_dir)
     faces = v.groupBy(*S.FRAME_IDENTITY).agg(F.max("face").alias("_face")).where("_face = 1").drop("_face")
-    return timeline.face_episodes(faces)
+    return timeline.face_episodes(storage.materialize(faces))
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [*S.RECORD_KEY, "broker_time", "camera_id", "frame_id", "event_time"]
-    return timeline.number_arrivals(valid(spark, data_dir).select(*cols))
+    meta = storage.materialize(valid(spark, data_dir).select(*cols))
+    return storage.materialize(timeline.number_arrivals(meta))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +169,7 @@ def reorder_release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return playback.distinct_events(tables.read_player_events(spark, data_dir))
+    return storage.materialize(playback.distinct_events(tables.read_player_events(spark, data_dir)))
 
 
 def buffer_depth(spark: SparkSession, data_dir: str) -> DataFrame:

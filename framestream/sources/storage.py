@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -31,6 +31,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from
+    there: for an input that several branches of a plan use, so it is
+    computed once, and its lineage is cut (a lost executor re-reads files
+    instead of recomputing the shuffles behind them)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
