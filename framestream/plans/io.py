@@ -14,7 +14,7 @@ from framestream import schemas as S
 from framestream.functions import times
 from framestream.operators import archive, capture, clips, frames, images
 from framestream.plans.batch import records, valid
-from framestream.sources import messages, sinks, storage, tables
+from framestream.sources import sinks, storage, tables
 
 COUNT_INTERVAL = "2 seconds"
 
@@ -97,16 +97,14 @@ def archive_frames_by_hour(spark: SparkSession, data_dir: str, path: str | None
 
 
 def upsert_frame_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Merge valid frames into an identity-keyed archive one arrival hour at
-    a time, as an hourly loader would, then merge the first hour again."""
+    """Merge valid frames into an identity-keyed archive, then replay the
+    same batch, as a loader retrying after a failure would; the replay must
+    change nothing.  Merges of any split of the input, in any order, give
+    the same archive."""
     out = path or storage.new_location(spark, "upsert-archive")
-    v = valid(spark, data_dir).withColumn("_hour", times.floor_time("broker_time", times.MICROS_PER_HOUR))
-    # one row per arrival hour: a short list that drives the incremental loads
-    hours = sorted(r[0] for r in v.select("_hour").distinct().collect())
-    for h in hours:
-        archive.merge_into_archive(spark, v.where(F.col("_hour") == F.lit(h)), out)
-    if hours:
-        archive.merge_into_archive(spark, v.where(F.col("_hour") == F.lit(hours[0])), out)
+    v = valid(spark, data_dir)
+    archive.merge_into_archive(spark, v, out)
+    archive.merge_into_archive(spark, v, out)
     return archive.read_archive(spark, out).select(*archive.ARCHIVE_COLUMNS)
 
 
