@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 import framestream
 from framestream import schemas as S
-from framestream.functions import pixels
+from framestream.functions import jpeg, pixels
 
 cloudpickle.register_pickle_by_value(framestream)
 
@@ -89,6 +89,27 @@ def image_struct(origin: Column | None = None) -> Column:
     )
 
 
+def encode_jpeg(frames: DataFrame, quality: int = 95, column: str = "jpeg") -> DataFrame:
+    """Add ``column``: each frame's pixels as a JPEG at ``quality`` (JVM codec)."""
+    jpeg.register(frames.sparkSession)
+    return frames.withColumn(column, jpeg.encode(F.col("payload"), F.col("height"), F.col("width"), quality))
+
+
+def decode_jpeg(frames: DataFrame, column: str = "jpeg") -> DataFrame:
+    """Replace ``payload``, ``height`` and ``width`` with the decoded JPEG in
+    ``column``; a payload that does not decode sets ``error`` to 'bad_image'."""
+    jpeg.register(frames.sparkSession)
+    previous = F.col("error") if "error" in frames.columns else F.lit(None).cast("string")
+    return (
+        frames.withColumn("_d", jpeg.decode(F.col(column)))
+        .withColumn("height", F.col("_d.height"))
+        .withColumn("width", F.col("_d.width"))
+        .withColumn("payload", F.col("_d.payload"))
+        .withColumn("error", F.when(F.col("_d").isNull(), F.lit(S.ERR_BAD_IMAGE)).otherwise(previous))
+        .drop("_d")
+    )
+
+
 # -- rescale ----------------------------------------------------------------
 
 

@@ -47,6 +47,22 @@ def blur_frames(spark: SparkSession, data_dir: str, sigma: float = 2) -> DataFra
     return images.blur_frames(valid(spark, data_dir), sigma).select(*S.RECORD_KEY, "height", "width", "payload")
 
 
+def encode_frames_jpeg(spark: SparkSession, data_dir: str, quality: int = 95) -> DataFrame:
+    """Encode every valid frame as JPEG for the wire and decode it back, as a
+    viewer would: the JPEG, its size, and the decoded pixels."""
+    coded = images.encode_jpeg(valid(spark, data_dir).select(*S.RECORD_KEY, "height", "width", "payload"), quality)
+    back = images.decode_jpeg(coded.withColumnRenamed("payload", "raw"))
+    return back.select(
+        *S.RECORD_KEY,
+        "height",
+        "width",
+        "jpeg",
+        F.length("jpeg").alias("jpeg_bytes"),
+        F.col("payload").alias("decoded"),
+        "error",
+    )
+
+
 def map_frames(spark: SparkSession, data_dir: str, steps=None) -> DataFrame:
     """Run a chain of per-frame functions; by default mirror each frame left
     to right and reduce it to luma, as a viewer-side preview would."""

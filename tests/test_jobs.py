@@ -290,6 +290,30 @@ def test_upsert_archive_is_idempotent_and_order_free(spark, tables_dir, scratch_
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
 
 
+def test_jpeg_round_trip_is_close(spark, tables_dir, valid_frames):
+    rows = images.encode_frames_jpeg(spark, tables_dir).collect()
+    assert len(rows) == len(valid_frames)
+    errors = []
+    for r in rows:
+        rec = valid_frames[tuple(r[c] for c in KEY)]
+        data = bytes(r["jpeg"])
+        assert data[:2] == b"\xff\xd8" and data[-2:] == b"\xff\xd9"
+        assert r["error"] is None and r["jpeg_bytes"] == len(data)
+        assert (r["height"], r["width"]) == (rec["height"], rec["width"])
+        back = np.frombuffer(bytes(r["decoded"]), np.uint8).astype(int)
+        errors.append(np.abs(back - np.frombuffer(bytes(rec["payload"]), np.uint8).astype(int)).mean())
+    assert np.median(errors) < 4.0
+
+
+def test_undecodable_jpeg_sets_bad_image(spark):
+    from framestream.operators import images as ops
+
+    # made-up payload that is not a JPEG
+    df = spark.createDataFrame([(b"not a jpeg", None)], "jpeg BINARY, error STRING")
+    r = ops.decode_jpeg(df).collect()[0]
+    assert r["error"] == "bad_image" and r["payload"] is None
+
+
 def test_cascade_model_loads_from_table(spark, tables_dir):
     from framestream.sources import tables
 
