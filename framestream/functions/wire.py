@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from framestream import schemas as S
 from framestream.functions import times
@@ -103,8 +104,12 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_p") -> DataFr
     unreadable = ~F.col("_w_utf8") | F.col("_w_vnull") | ~F.coalesce(F.col("_w_obj"), F.lit(False)) | any_of(wrong)
     missing = any_of(absent)
     c = b.select(*keep, *[F.col(x) for x in b.columns if x.startswith("_w_")], unreadable.alias("_w_unreadable"), missing.alias("_w_missing"))
-    out = c.select(*keep, _classified().alias(name))
-    return out
+    # The result leaves through a one-row generator.  A filter on it (such
+    # as error IS NULL) cannot be pushed below a generator, so Catalyst does
+    # not inline the whole parse into the filter and evaluate it twice.
+    flat = c.select(*keep, F.inline(F.array(_classified())))
+    fields = [f.name for f in _CLASSIFIED_FIELDS]
+    return flat.select(*keep, F.struct(*[F.col(f"_w_o_{f}").alias(f) for f in fields]).alias(name))
 
 
 def _classified() -> Column:
@@ -130,17 +135,31 @@ def _classified() -> Column:
     )
     typed_ok = ~(unreadable | missing)
     return F.struct(
-        F.when(typed_ok, camera_id).alias("camera_id"),
-        F.when(typed_ok, frame_id).alias("frame_id"),
-        F.when(typed_ok, times.from_micros(micros)).alias("event_time"),
-        F.when(typed_ok, rows).alias("height"),
-        F.when(typed_ok, cols).alias("width"),
-        F.when(typed_ok, face).alias("face"),
-        F.when(typed_ok, data).alias("data"),
-        error.alias("error"),
+        F.when(typed_ok, camera_id).alias("_w_o_camera_id"),
+        F.when(typed_ok, frame_id).alias("_w_o_frame_id"),
+        F.when(typed_ok, times.from_micros(micros)).alias("_w_o_event_time"),
+        F.when(typed_ok, rows).alias("_w_o_height"),
+        F.when(typed_ok, cols).alias("_w_o_width"),
+        F.when(typed_ok, face).alias("_w_o_face"),
+        F.when(typed_ok, data).alias("_w_o_data"),
+        error.alias("_w_o_error"),
     )
 
 
+_CLASSIFIED_FIELDS = T.StructType(
+    [
+        T.StructField("camera_id", T.IntegerType()),
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("face", T.IntegerType()),
+        T.StructField("data", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+).fields
+
+
 def decode_payload(data: Column, error: Column) -> Column:
     """Pixel bytes of a valid record (null when the record has an error)."""
     return F.when(error.isNull(), F.unbase64(data))
