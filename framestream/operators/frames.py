@@ -62,12 +62,14 @@ def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = ())
     )
 
 
-def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()) -> DataFrame:
+def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = (), wide: bool = False) -> DataFrame:
     """Distinct records (by topic, partition, offset), parsed.
 
     Records are parsed before they are de-duplicated: copies are identical, so
     the result is the same, and the de-duplicating shuffle then carries only
-    the parsed columns a job actually uses rather than the raw JSON.
+    the parsed columns a job actually uses rather than the raw JSON.  Pass
+    ``wide=True`` when the job reads pixels or raw values (see
+    :func:`framestream.sources.messages.distinct_records`).
     """
     parsed = parse_frames(messages, keep_raw=keep_raw, extra=extra)
     columns = parsed.columns
@@ -78,7 +80,7 @@ def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()
     for i, err in enumerate(_ERRORS, start=1):
         code = F.when(F.col("error") == err, F.lit(i)).otherwise(code)
     coded = parsed.withColumn("_err", code.cast("tinyint")).drop("error")
-    deduped = distinct_records(coded)
+    deduped = distinct_records(coded, wide=wide)
     error = F.lit(None).cast("string")
     for i, err in enumerate(_ERRORS, start=1):
         error = F.when(F.col("_err") == i, F.lit(err)).otherwise(error)

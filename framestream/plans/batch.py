@@ -20,14 +20,16 @@ from framestream.sources import messages, storage, tables
 # -- shared inputs ----------------------------------------------------------
 
 
-def records(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:
-    """Distinct parsed records of the frame topic archive."""
-    return frames.frame_records(messages.read_frame_messages(spark, data_dir), keep_raw=keep_raw)
+def records(spark: SparkSession, data_dir: str, keep_raw: bool = False, wide: bool = False) -> DataFrame:
+    """Distinct parsed records of the frame topic archive (``wide`` for jobs
+    that read pixels or raw values)."""
+    raw = messages.read_frame_messages(spark, data_dir)
+    return frames.frame_records(raw, keep_raw=keep_raw, wide=wide or keep_raw)
 
 
-def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
     """Valid frames (distinct records without an error)."""
-    return frames.valid_frames(records(spark, data_dir))
+    return frames.valid_frames(records(spark, data_dir, wide=wide))
 
 
 def _digested_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +44,11 @@ def _digested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_frame_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic records, one per position, with the declared schema."""
-    return messages.distinct_records(messages.read_frame_messages(spark, data_dir))
+    return messages.distinct_records(messages.read_frame_messages(spark, data_dir), wide=True)
 
 
 def parse_frame_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).select(*frames.FRAME_COLUMNS)
+    return records(spark, data_dir, wide=True).select(*frames.FRAME_COLUMNS)
 
 
 def filter_face_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def partition_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_frame_per_camera(spark: SparkSession, data_dir: str) -> DataFrame:
-    return health.latest_frame_per_camera(valid(spark, data_dir))
+    return health.latest_frame_per_camera(valid(spark, data_dir, wide=True))
 
 
 def dedupe_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def resolution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    digested = valid(spark, data_dir).withColumn("digest", F.sha2(F.col("payload"), 256)).drop("payload")
+    digested = valid(spark, data_dir, wide=True).withColumn("digest", F.sha2(F.col("payload"), 256)).drop("payload")
     ids = storage.materialize(timeline.frame_identities(digested, "height", "width", "digest"))
     return timeline.frozen_feed_runs(ids)
 

@@ -21,17 +21,17 @@ DEFAULT_CASCADE = "cascade-a"
 
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return images.decode_frames(records(spark, data_dir))
+    return images.decode_frames(records(spark, data_dir, wide=True))
 
 
 def rescale_frames(spark: SparkSession, data_dir: str, percent: float = 25) -> DataFrame:
-    return images.rescale_frames(valid(spark, data_dir), percent).select(
+    return images.rescale_frames(valid(spark, data_dir, wide=True), percent).select(
         *S.RECORD_KEY, "out_height", "out_width", "payload", "error"
     )
 
 
 def grayscale_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return images.grayscale_frames(valid(spark, data_dir)).select(
+    return images.grayscale_frames(valid(spark, data_dir, wide=True)).select(
         *S.RECORD_KEY, "height", "width", "gray", "mean_gray"
     )
 
@@ -40,17 +40,17 @@ def convolve_frames(spark: SparkSession, data_dir: str, kernel=None) -> DataFram
     """Convolve every valid frame with ``kernel`` (by default the sigma-2
     Gaussian the processing job blurs with)."""
     k = pixels.gaussian_kernel(2) if kernel is None else np.asarray(kernel, dtype=np.float64)
-    return images.convolve_frames(valid(spark, data_dir), k).select(*S.RECORD_KEY, "height", "width", "payload")
+    return images.convolve_frames(valid(spark, data_dir, wide=True), k).select(*S.RECORD_KEY, "height", "width", "payload")
 
 
 def blur_frames(spark: SparkSession, data_dir: str, sigma: float = 2) -> DataFrame:
-    return images.blur_frames(valid(spark, data_dir), sigma).select(*S.RECORD_KEY, "height", "width", "payload")
+    return images.blur_frames(valid(spark, data_dir, wide=True), sigma).select(*S.RECORD_KEY, "height", "width", "payload")
 
 
 def encode_frames_jpeg(spark: SparkSession, data_dir: str, quality: int = 95) -> DataFrame:
     """Encode every valid frame as JPEG for the wire and decode it back, as a
     viewer would: the JPEG, its size, and the decoded pixels."""
-    coded = images.encode_jpeg(valid(spark, data_dir).select(*S.RECORD_KEY, "height", "width", "payload"), quality)
+    coded = images.encode_jpeg(valid(spark, data_dir, wide=True).select(*S.RECORD_KEY, "height", "width", "payload"), quality)
     back = images.decode_jpeg(coded.withColumnRenamed("payload", "raw"))
     return back.select(
         *S.RECORD_KEY,
@@ -67,7 +67,7 @@ def map_frames(spark: SparkSession, data_dir: str, steps=None) -> DataFrame:
     """Run a chain of per-frame functions; by default mirror each frame left
     to right and reduce it to luma, as a viewer-side preview would."""
     chain = steps or (lambda img: img[:, ::-1, :], pixels.to_gray)
-    return images.map_frames(valid(spark, data_dir), *chain).select(
+    return images.map_frames(valid(spark, data_dir, wide=True), *chain).select(
         *S.RECORD_KEY, "height", "width", "n_channels", "payload"
     )
 
@@ -107,7 +107,7 @@ def detector_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline on every valid frame the boxes all detector rows found on it."""
     per_identity = detection.boxes_per_identity(_grouped_hits(spark, data_dir))
-    frames = valid(spark, data_dir).join(
+    frames = valid(spark, data_dir, wide=True).join(
         per_identity.select(*S.FRAME_IDENTITY, "boxes"), list(S.FRAME_IDENTITY), "left"
     )
     return images.draw_boxes(frames, "boxes").select(*S.RECORD_KEY, "n_boxes", "payload")
@@ -119,7 +119,7 @@ def backfill_detected_face_counts(
     """Re-score archived frames with a cascade and count, per camera and
     capture window, the frames scanned and those with a detected or sent face."""
     cascade = detection.load_cascade(tables.read_cascade_nodes(spark, data_dir), model)
-    found = detection.detect_faces(valid(spark, data_dir), cascade)
+    found = detection.detect_faces(valid(spark, data_dir, wide=True), cascade)
     n = F.coalesce(F.size("boxes"), F.lit(0))
     flagged = found.select(
         "camera_id",
@@ -138,7 +138,7 @@ def detect_faces(spark: SparkSession, data_dir: str, model: str = DEFAULT_CASCAD
     """Score every valid frame with a cascade from ``cascade_nodes`` and
     return its grouped boxes and the resulting (sticky) face flag."""
     cascade = detection.load_cascade(tables.read_cascade_nodes(spark, data_dir), model)
-    found = detection.detect_faces(valid(spark, data_dir), cascade)
+    found = detection.detect_faces(valid(spark, data_dir, wide=True), cascade)
     n = F.coalesce(F.size("boxes"), F.lit(0))
     return found.select(
         *S.RECORD_KEY,

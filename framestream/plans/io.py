@@ -21,7 +21,7 @@ COUNT_INTERVAL = "2 seconds"
 
 def serialize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid frames as wire records, keyed by camera, with their source position."""
-    return sinks.to_wire(valid(spark, data_dir)).select(*S.RECORD_KEY, "msg_key", "value")
+    return sinks.to_wire(valid(spark, data_dir, wide=True)).select(*S.RECORD_KEY, "msg_key", "value")
 
 
 def _reparse(wire_records: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _reparse(wire_records: DataFrame) -> DataFrame:
 def write_frame_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish every valid frame to a folder of wire records and read it back."""
     out = path or storage.new_location(spark, "frame-messages")
-    sinks.write_messages(sinks.to_wire(valid(spark, data_dir)).select("msg_key", "value"), out)
+    sinks.write_messages(sinks.to_wire(valid(spark, data_dir, wide=True)).select("msg_key", "value"), out)
     back = _reparse(sinks.read_wire_folder(spark, out))
     return back.select("camera_id", "frame_id", "event_time", "height", "width", "face", "payload")
 
@@ -86,7 +86,7 @@ def archive_frames_by_hour(spark: SparkSession, data_dir: str, path: str | None
     runs twice to show that a rerun leaves the same content."""
     out = path or storage.new_location(spark, "frame-archive")
     cols = [*S.RECORD_KEY, "camera_id", "frame_id", "event_time", "height", "width", "face", "payload"]
-    data = valid(spark, data_dir).select(*cols)
+    data = valid(spark, data_dir, wide=True).select(*cols)
     sinks.archive_by_hour(data, out)
     sinks.archive_by_hour(data, out)
     schema = (
@@ -102,7 +102,7 @@ def upsert_frame_archive(spark: SparkSession, data_dir: str, path: str | None =
     change nothing.  Merges of any split of the input, in any order, give
     the same archive."""
     out = path or storage.new_location(spark, "upsert-archive")
-    v = valid(spark, data_dir)
+    v = valid(spark, data_dir, wide=True)
     archive.merge_into_archive(spark, v, out)
     archive.merge_into_archive(spark, v, out)
     return archive.read_archive(spark, out).select(*archive.ARCHIVE_COLUMNS)

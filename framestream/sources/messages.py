@@ -11,7 +11,7 @@ and offset) are collapsed by :func:`distinct_records`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framestream import schemas as S
@@ -103,11 +103,24 @@ def read_frame_messages(spark: SparkSession, data_dir: str, **kwargs) -> DataFra
     return read_messages(spark, table_path(data_dir, "frame_messages"), **kwargs)
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
+def distinct_records(messages: DataFrame, wide: bool = False) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
     Archives may hold whole-row copies of a record; they collapse here.  The
     shuffle is keyed by record position, which spreads evenly however skewed
     the cameras are.
+
+    By default this is an aggregate, which combines copies on the map side
+    and hashes when all kept columns are fixed-width.  With ``wide=True``
+    (rows carrying pixels or other variable-width values) it keeps the first
+    row per position with a window instead: copies are rare, so map-side
+    combining saves little, and the window sorts each row once where a sort
+    aggregate would sort it twice.
     """
-    return messages.dropDuplicates(list(S.RECORD_KEY))
+    if not wide:
+        return messages.dropDuplicates(list(S.RECORD_KEY))
+    # The first row of a position is the one with no predecessor.  (A filter
+    # on row_number() would make Spark add a map-side sort to limit groups.)
+    by_position = Window.partitionBy(*S.RECORD_KEY).orderBy(*S.RECORD_KEY)
+    first = F.lag(F.lit(1)).over(by_position).isNull()
+    return messages.withColumn("_first", first).where(F.col("_first")).drop("_first")
