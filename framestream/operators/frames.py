@@ -4,7 +4,8 @@
 column; ``frame_records`` is its distinct-record form that every analysis
 starts from, and ``valid_frames`` keeps the rows without an error.  All steps
 are built-in expressions, so Catalyst prunes the pixel decode whenever a job
-does not read ``payload`` and pushes camera and time filters to the scan.
+does not read ``payload``; filters on the record position and broker time,
+applied before parsing, reach the Parquet scan.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Each operator is one Arrow-batched scalar UDF over ``payload`` (raw BGR bytes)
 plus built-in expressions for sizes and errors.  Scalar UDFs keep the rest of
 the plan intact: Catalyst still prunes unused columns (an unused blur is never
-run) and pushes camera and time filters below the UDF to the scan.  Pixels
+run) and evaluates camera and time filters before the UDF.  Pixels
 cross to Python workers in Arrow batches and never reach the driver.
 
 The helpers live in :mod:`framestream.functions.pixels`; this module's

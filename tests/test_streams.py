@@ -112,5 +112,25 @@ def test_processor_publishes_every_valid_frame_once(spark, split_dir, scratch_di
             assert bytes(r["payload"]) == blurred[key]
     again = streams.frame_stream_processor(spark, split_dir, root=scratch_dir, max_files_per_trigger=1)
     assert again.count() == len(rows)
-    published = spark.read.parquet(os.path.join(scratch_dir, "sinks", "published")).count()
-    assert published == len(rows)
+    published = spark.read.parquet(os.path.join(scratch_dir, "sinks", "published")).collect()
+    assert len(published) == len(rows)
+    assert all(b"\n" not in bytes(p["value"]) for p in published)
+    _, bad = run_sql(reference_sql.QUARANTINED_RECORDS_SQL, split_dir)
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "sinks", "quarantine"))
+    assert Counter((q["kafka_partition"], q["kafka_offset"], q["error"]) for q in quarantined.collect()) == Counter(
+        (b[1], b[2], b[4]) for b in bad
+    )
+    counts = streams.read_count_lines(spark, os.path.join(scratch_dir, "sinks", "counts")).collect()
+    faces = Counter(r["camera_id"] for r in rows if r["face"] == 1)
+    totals = Counter()
+    for c in counts:
+        totals[c["camera_id"]] += c["face_frames"]
+    assert totals == faces
+
+
+def test_latest_start_skips_existing_records(spark, split_dir):
+    from framestream.sources import messages
+
+    path = os.path.join(split_dir, "frame_messages.parquet")
+    assert messages.read_messages(spark, path, starting="latest").count() == 0
+    assert messages.read_messages(spark, path, starting="earliest").count() > 0
