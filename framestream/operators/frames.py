@@ -91,6 +91,31 @@ def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()
 _ERRORS = (S.ERR_UNREADABLE, S.ERR_MISSING, S.ERR_BAD_PAYLOAD, S.ERR_BAD_IMAGE)
 
 
+def build_frames(
+    images: DataFrame,
+    camera_id: str = "camera_id",
+    frame_id: str = "frame_id",
+    event_time: str | None = "event_time",
+    keep: tuple = (),
+) -> DataFrame:
+    """Stamp the wire fields on images (``payload``, ``height``, ``width``):
+    camera, frame number, capture time and ``face = 0``, as a collector does
+    before publishing.  Without an ``event_time`` column the current time is
+    used.  Sizes are copied from the image, never recomputed later.  Columns
+    in ``keep`` are carried along in front."""
+    time_col = F.col(event_time) if event_time and event_time in images.columns else F.localtimestamp()
+    return images.select(
+        *keep,
+        F.col(camera_id).cast("int").alias("camera_id"),
+        F.col(frame_id).cast("bigint").alias("frame_id"),
+        time_col.cast("timestamp_ntz").alias("event_time"),
+        F.col("height").cast("int").alias("height"),
+        F.col("width").cast("int").alias("width"),
+        F.col("payload"),
+        F.lit(0).alias("face"),
+    )
+
+
 def valid_frames(records: DataFrame) -> DataFrame:
     """Rows whose error is null."""
     return records.where(F.col("error").isNull())

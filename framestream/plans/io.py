@@ -14,7 +14,7 @@ from framestream import schemas as S
 from framestream.functions import times
 from framestream.operators import archive, capture, clips, frames, images
 from framestream.plans.batch import records, valid
-from framestream.sources import sinks, storage, tables
+from framestream.sources import messages, sinks, storage, tables
 
 COUNT_INTERVAL = "2 seconds"
 
@@ -121,20 +121,27 @@ def clip_ingest_publisher(spark: SparkSession, data_dir: str, path: str | None =
     cut = clips.extract_clip_frames(source)
     # a clip whose shrunk side would be 0 yields no frames
     small = images.rescale_frames(cut, percent).where(F.col("error").isNull())
-    stamped = small.select(
+    small = small.select(
         "clip_id",
         "camera_id",
         F.col("frame_index").alias("frame_id"),
         "event_time",
-        "out_height",
-        "out_width",
+        F.col("out_height").alias("height"),
+        F.col("out_width").alias("width"),
         "payload",
-        F.lit(0).alias("face"),
-    ).dropDuplicates(["clip_id", "frame_id"])
-    stamped = stamped.checkpoint()
-    wire_records = sinks.to_wire(
-        stamped.withColumnRenamed("out_height", "height").withColumnRenamed("out_width", "width")
     )
-    sinks.write_messages(wire_records.select("msg_key", "value"), f"{root}/messages")
+    # copies of a clip give identical frames; one per (clip, frame) is kept
+    one = messages.distinct_records(small, wide=True, keys=("clip_id", "frame_id"))
+    stamped = storage.materialize(frames.build_frames(one, keep=("clip_id",)))
+    sinks.write_messages(sinks.to_wire(stamped).select("msg_key", "value"), f"{root}/messages")
     sinks.write_capture_log(stamped, f"{root}/log/table", f"{root}/log/text")
-    return stamped
+    return stamped.select(
+        "clip_id",
+        "camera_id",
+        "frame_id",
+        "event_time",
+        F.col("height").alias("out_height"),
+        F.col("width").alias("out_width"),
+        "payload",
+        "face",
+    )

@@ -103,8 +103,9 @@ def read_frame_messages(spark: SparkSession, data_dir: str, **kwargs) -> DataFra
     return read_messages(spark, table_path(data_dir, "frame_messages"), **kwargs)
 
 
-def distinct_records(messages: DataFrame, wide: bool = False) -> DataFrame:
-    """One row per record position (topic, partition, offset).
+def distinct_records(messages: DataFrame, wide: bool = False, keys: tuple = S.RECORD_KEY) -> DataFrame:
+    """One row per record position (topic, partition, offset), or per
+    ``keys`` for other whole-row copies.
 
     Archives may hold whole-row copies of a record; they collapse here.  The
     shuffle is keyed by record position, which spreads evenly however skewed
@@ -118,9 +119,9 @@ def distinct_records(messages: DataFrame, wide: bool = False) -> DataFrame:
     aggregate would sort it twice.
     """
     if not wide:
-        return messages.dropDuplicates(list(S.RECORD_KEY))
+        return messages.dropDuplicates(list(keys))
     # The first row of a position is the one with no predecessor.  (A filter
     # on row_number() would make Spark add a map-side sort to limit groups.)
-    by_position = Window.partitionBy(*S.RECORD_KEY).orderBy(*S.RECORD_KEY)
+    by_position = Window.partitionBy(*keys).orderBy(*keys)
     first = F.lag(F.lit(1)).over(by_position).isNull()
     return messages.withColumn("_first", first).where(F.col("_first")).drop("_first")
