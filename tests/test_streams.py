@@ -128,6 +128,20 @@ def test_processor_publishes_every_valid_frame_once(spark, split_dir, scratch_di
     assert totals == faces
 
 
+def test_stream_read_from_earliest_equals_batch_read(spark, split_dir, scratch_dir):
+    from framestream.sources import messages
+    from framestream.streaming import common
+
+    path = os.path.join(split_dir, "frame_messages.parquet")
+    stream = common.distinct_stream_records(messages.read_messages(spark, path, streaming=True, max_files_per_trigger=2))
+    common.run_available(
+        lambda: stream.writeStream.format("parquet")
+        .option("path", os.path.join(scratch_dir, "out"))
+        .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint"))
+    )
+    check_sql(spark.read.parquet(os.path.join(scratch_dir, "out")), reference_sql.READ_FRAME_MESSAGES_SQL, split_dir)
+
+
 def test_latest_start_skips_existing_records(spark, split_dir):
     from framestream.sources import messages
 
