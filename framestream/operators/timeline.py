@@ -85,17 +85,36 @@ def resolution_changes(sized: DataFrame, bucket_width: str = "1 minute") -> Data
     )
 
 
+def payload_digest(payload: str = "payload") -> list:
+    """Fixed-width fingerprint columns of a payload: two independent 64-bit
+    hashes and the length.  Fixed-width values keep the aggregates that carry
+    them hash-based; two equal fingerprints of different frames have odds
+    of about 2**-128."""
+    p = F.col(payload)
+    return [
+        F.xxhash64(p).alias("digest_a"),
+        F.xxhash64(F.lit("frame"), p).alias("digest_b"),
+        F.length(p).alias("digest_n"),
+    ]
+
+
+DIGEST_COLUMNS = ("digest_a", "digest_b", "digest_n")
+
+
 def frozen_feed_runs(fingerprinted: DataFrame, min_frames: int = 10, bucket_width: str = "1 minute") -> DataFrame:
     """Runs of at least ``min_frames`` consecutive frames of a camera whose
     pixels (and size) equal the previous frame's.
 
     ``fingerprinted`` holds one row per frame identity with ``height``,
-    ``width`` and ``digest`` (SHA-256 of the payload)."""
+    ``width`` and the :func:`payload_digest` columns."""
     bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(fingerprinted, ["camera_id"], CAPTURE_ORDER, bucket, ["digest", "height", "width"], "prev")
+    df = seq.previous_row(fingerprinted, ["camera_id"], CAPTURE_ORDER, bucket, [*DIGEST_COLUMNS, "height", "width"], "prev")
+    equal_digest = F.lit(True)
+    for c in DIGEST_COLUMNS:
+        equal_digest = equal_digest & (F.col(c) == F.col(f"prev.{c}"))
     same = (
         F.col("prev").isNotNull()
-        & (F.col("digest") == F.col("prev.digest"))
+        & equal_digest
         & (F.col("height") == F.col("prev.height"))
         & (F.col("width") == F.col("prev.width"))
     )

@@ -135,8 +135,8 @@ def resolution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    digested = valid(spark, data_dir, wide=True).withColumn("digest", F.sha2(F.col("payload"), 256)).drop("payload")
-    ids = storage.materialize(timeline.frame_identities(digested, "height", "width", "digest"))
+    digested = valid(spark, data_dir, wide=True).select("*", *timeline.payload_digest()).drop("payload")
+    ids = storage.materialize(timeline.frame_identities(digested, "height", "width", *timeline.DIGEST_COLUMNS))
     return timeline.frozen_feed_runs(ids)
 
 
