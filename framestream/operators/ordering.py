@@ -69,7 +69,18 @@ def reorder_release_lag(reordered: DataFrame, arrivals: DataFrame, block: int =
     )
 
 
-def number_frames(frames: DataFrame, order: list[str], bucket_width: str = "1 minute", name: str = "frame_id") -> DataFrame:
+def number_frames(
+    frames: DataFrame,
+    order: list[str],
+    bucket_width: str | None = None,
+    name: str = "frame_id",
+    target_rows: int = 1_000_000,
+) -> DataFrame:
     """Number each camera's frames from 0, without gaps, in ``order`` (whose
-    first column is a capture time)."""
-    return seq.row_number(frames, ["camera_id"], order, seq.time_bucket(order[0], bucket_width), name, start=0)
+    first column is a capture time).  Without ``bucket_width`` the buckets
+    adapt per camera to about ``target_rows`` rows each."""
+    if bucket_width is None:
+        df = seq.with_adaptive_time_bucket(frames, ["camera_id"], order[0], target_rows, name="_tbucket")
+    else:
+        df = frames.withColumn("_tbucket", seq.time_bucket(order[0], bucket_width))
+    return seq.row_number(df, ["camera_id"], order, F.col("_tbucket"), name, start=0).drop("_tbucket")

@@ -44,6 +44,39 @@ def time_bucket(ts: str | Column, width: str | float = "1 minute") -> Column:
     return F.floor(times.to_micros(ts) / F.lit(times.parse_interval_us(width))).cast("bigint")
 
 
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
+def with_adaptive_time_bucket(
+    df: DataFrame,
+    by: list[str],
+    ts: str,
+    target_rows: int = 1_000_000,
+    min_width: str | float = "1 second",
+    name: str = "_tbucket",
+) -> DataFrame:
+    """Add ``name``, a time bucket whose width is chosen per key so that a
+    bucket holds about ``target_rows`` rows: width = the key's time span x
+    target_rows / its row count.  A camera with many rows gets narrow
+    buckets, a quiet one wide buckets.
+
+    The widths are one row per key.  They are broadcast when their count is
+    checked to be at most ``BROADCAST_KEYS_LIMIT``; beyond that they join
+    normally (adaptive execution splits a skewed join partition).
+    """
+    us = times.to_micros(ts)
+    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
+    width = F.greatest(
+        F.lit(times.parse_interval_us(min_width)),
+        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(int(target_rows)) / F.col("_n")),
+    ).cast("bigint")
+    widths = stats.select(*by, width.alias("_width"))
+    if widths.count() <= BROADCAST_KEYS_LIMIT:
+        widths = F.broadcast(widths)
+    out = df.join(widths, by, "left")
+    return out.withColumn(name, F.floor(us / F.col("_width")).cast("bigint")).drop("_width")
+
+
 def number_bucket(n: str | Column, width: int = 4096) -> Column:
     """Bucket of a non-negative integer ordering column, such as an event sequence."""
     n = F.col(n) if isinstance(n, str) else n

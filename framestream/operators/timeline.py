@@ -4,7 +4,8 @@ feeds, face episodes and arrival disorder.
 Each analysis orders a camera's frames and looks at neighbours or running
 state, through the bucketed primitives of :mod:`framestream.operators.sequence`
 so that no camera is processed in a single task.  Frame pixels never enter
-these jobs; a frozen feed is found by comparing SHA-256 digests.
+these jobs; a frozen feed is found by comparing payload fingerprints.  Bucket
+widths adapt per camera to its row count (see ``TARGET_ROWS_PER_BUCKET``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,19 @@ from framestream.operators import sequence as seq
 CAPTURE_ORDER = ["event_time", "frame_id"]
 ARRIVAL_ORDER = ["broker_time", "kafka_partition", "kafka_offset", "topic"]
 
+# Rows per (camera, time bucket) that one task sorts; bucket widths adapt to it.
+TARGET_ROWS_PER_BUCKET = 1_000_000
+
+
+def _bucketed(df: DataFrame, ts: str, bucket_width: str | None):
+    """``df`` with a time bucket column and that column: fixed ``bucket_width``
+    if given, else a width per camera chosen from its row count."""
+    if bucket_width is None:
+        df = seq.with_adaptive_time_bucket(df, ["camera_id"], ts, TARGET_ROWS_PER_BUCKET, name="_tbucket")
+    else:
+        df = df.withColumn("_tbucket", seq.time_bucket(ts, bucket_width))
+    return df, F.col("_tbucket")
+
 
 def frame_identities(frames: DataFrame, *extra: str) -> DataFrame:
     """Distinct (camera_id, frame_id, event_time), with ``extra`` columns taken
@@ -28,13 +42,13 @@ def frame_identities(frames: DataFrame, *extra: str) -> DataFrame:
     return frames.groupBy(*S.FRAME_IDENTITY).agg(*[F.first(c).alias(c) for c in extra])
 
 
-def collector_runs(identities: DataFrame, bucket_width: str = "1 minute") -> DataFrame:
+def collector_runs(identities: DataFrame, bucket_width: str | None = None) -> DataFrame:
     """Split each camera's frames (in capture order) into collector runs,
     starting a run wherever the frame counter goes back."""
-    bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(identities, ["camera_id"], CAPTURE_ORDER, bucket, ["frame_id"], "prev")
+    df, bucket = _bucketed(identities, "event_time", bucket_width)
+    df = seq.previous_row(df, ["camera_id"], CAPTURE_ORDER, bucket, ["frame_id"], "prev")
     start = (F.col("prev").isNull() | (F.col("frame_id") < F.col("prev.frame_id"))).cast("int")
-    df = seq.running_sum(df, ["camera_id"], CAPTURE_ORDER, seq.time_bucket("event_time", bucket_width), start, "_runs")
+    df = seq.running_sum(df, ["camera_id"], CAPTURE_ORDER, bucket, start, "_runs")
     order_key = F.struct("event_time", "frame_id")
     return (
         df.withColumn("run_no", (F.col("_runs") - 1).cast("bigint"))
@@ -52,11 +66,11 @@ def collector_runs(identities: DataFrame, bucket_width: str = "1 minute") -> Dat
     )
 
 
-def frame_gaps(identities: DataFrame, min_gap: str | float = "1 second", bucket_width: str = "1 minute") -> DataFrame:
+def frame_gaps(identities: DataFrame, min_gap: str | float = "1 second", bucket_width: str | None = None) -> DataFrame:
     """Consecutive captured frames of a camera more than ``min_gap`` apart,
     and whether the frame counter restarted across the pause."""
-    bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(identities, ["camera_id"], CAPTURE_ORDER, bucket, ["event_time", "frame_id"], "prev")
+    df, bucket = _bucketed(identities, "event_time", bucket_width)
+    df = seq.previous_row(df, ["camera_id"], CAPTURE_ORDER, bucket, ["event_time", "frame_id"], "prev")
     gap_us = times.diff_us(F.col("event_time"), F.col("prev.event_time"))
     return df.where(F.col("prev").isNotNull() & (gap_us > times.parse_interval_us(min_gap))).select(
         "camera_id",
@@ -69,10 +83,10 @@ def frame_gaps(identities: DataFrame, min_gap: str | float = "1 second", bucket_
     )
 
 
-def resolution_changes(sized: DataFrame, bucket_width: str = "1 minute") -> DataFrame:
+def resolution_changes(sized: DataFrame, bucket_width: str | None = None) -> DataFrame:
     """Frames whose (height, width) differs from the camera's previous frame."""
-    bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(sized, ["camera_id"], CAPTURE_ORDER, bucket, ["height", "width"], "prev")
+    df, bucket = _bucketed(sized, "event_time", bucket_width)
+    df = seq.previous_row(df, ["camera_id"], CAPTURE_ORDER, bucket, ["height", "width"], "prev")
     changed = (F.col("height") != F.col("prev.height")) | (F.col("width") != F.col("prev.width"))
     return df.where(F.col("prev").isNotNull() & changed).select(
         "camera_id",
@@ -101,14 +115,14 @@ def payload_digest(payload: str = "payload") -> list:
 DIGEST_COLUMNS = ("digest_a", "digest_b", "digest_n")
 
 
-def frozen_feed_runs(fingerprinted: DataFrame, min_frames: int = 10, bucket_width: str = "1 minute") -> DataFrame:
+def frozen_feed_runs(fingerprinted: DataFrame, min_frames: int = 10, bucket_width: str | None = None) -> DataFrame:
     """Runs of at least ``min_frames`` consecutive frames of a camera whose
     pixels (and size) equal the previous frame's.
 
     ``fingerprinted`` holds one row per frame identity with ``height``,
     ``width`` and the :func:`payload_digest` columns."""
-    bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(fingerprinted, ["camera_id"], CAPTURE_ORDER, bucket, [*DIGEST_COLUMNS, "height", "width"], "prev")
+    df, bucket = _bucketed(fingerprinted, "event_time", bucket_width)
+    df = seq.previous_row(df, ["camera_id"], CAPTURE_ORDER, bucket, [*DIGEST_COLUMNS, "height", "width"], "prev")
     equal_digest = F.lit(True)
     for c in DIGEST_COLUMNS:
         equal_digest = equal_digest & (F.col(c) == F.col(f"prev.{c}"))
@@ -120,9 +134,7 @@ def frozen_feed_runs(fingerprinted: DataFrame, min_frames: int = 10, bucket_widt
     )
     df = df.withColumn("_same", same)
     # a new group starts at every frame that differs from its predecessor
-    df = seq.running_sum(
-        df, ["camera_id"], CAPTURE_ORDER, seq.time_bucket("event_time", bucket_width), (~F.col("_same")).cast("int"), "_grp"
-    )
+    df = seq.running_sum(df, ["camera_id"], CAPTURE_ORDER, bucket, (~F.col("_same")).cast("int"), "_grp")
     order_key = F.struct("event_time", "frame_id")
     return (
         df.groupBy("camera_id", "_grp")
@@ -138,17 +150,15 @@ def frozen_feed_runs(fingerprinted: DataFrame, min_frames: int = 10, bucket_widt
     )
 
 
-def face_episodes(face_identities: DataFrame, gap: str | float = "2 seconds", bucket_width: str = "1 minute") -> DataFrame:
+def face_episodes(face_identities: DataFrame, gap: str | float = "2 seconds", bucket_width: str | None = None) -> DataFrame:
     """Group a camera's face frames into episodes split by more than ``gap``
     without a face frame."""
-    bucket = seq.time_bucket("event_time", bucket_width)
-    df = seq.previous_row(face_identities, ["camera_id"], CAPTURE_ORDER, bucket, ["event_time"], "prev")
+    df, bucket = _bucketed(face_identities, "event_time", bucket_width)
+    df = seq.previous_row(df, ["camera_id"], CAPTURE_ORDER, bucket, ["event_time"], "prev")
     new = F.col("prev").isNull() | (
         times.diff_us(F.col("event_time"), F.col("prev.event_time")) > times.parse_interval_us(gap)
     )
-    df = seq.running_sum(
-        df, ["camera_id"], CAPTURE_ORDER, seq.time_bucket("event_time", bucket_width), new.cast("int"), "_ep"
-    )
+    df = seq.running_sum(df, ["camera_id"], CAPTURE_ORDER, bucket, new.cast("int"), "_ep")
     return (
         df.withColumn("episode_no", (F.col("_ep") - 1).cast("bigint"))
         .groupBy("camera_id", "episode_no")
@@ -160,23 +170,23 @@ def face_episodes(face_identities: DataFrame, gap: str | float = "2 seconds", bu
     )
 
 
-def number_arrivals(frames: DataFrame, bucket_width: str = "1 minute") -> DataFrame:
+def number_arrivals(frames: DataFrame, bucket_width: str | None = None) -> DataFrame:
     """Add ``arrival_n``: each camera's valid records numbered from 1 in order
     of arrival (broker_time, partition, offset)."""
-    return seq.row_number(
-        frames, ["camera_id"], ARRIVAL_ORDER, seq.time_bucket("broker_time", bucket_width), "arrival_n", start=1
-    )
+    df, bucket = _bucketed(frames, "broker_time", bucket_width)
+    return seq.row_number(df, ["camera_id"], ARRIVAL_ORDER, bucket, "arrival_n", start=1).drop("_tbucket")
 
 
-def out_of_order_arrivals(arrivals: DataFrame, bucket_width: str = "1 minute") -> DataFrame:
+def out_of_order_arrivals(arrivals: DataFrame, bucket_width: str | None = None) -> DataFrame:
     """Arrivals captured before some earlier arrival of the same camera.
 
     ``arrivals`` carries ``arrival_n`` (see :func:`number_arrivals`)."""
+    df, bucket = _bucketed(arrivals, "broker_time", bucket_width)
     df = seq.running_max(
-        arrivals,
+        df,
         ["camera_id"],
         ARRIVAL_ORDER,
-        seq.time_bucket("broker_time", bucket_width),
+        bucket,
         F.col("event_time"),
         "prior_max_time",
         include_current=False,
