@@ -11,7 +11,7 @@ nothing and the final archive does not depend on how the input was split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,28 +50,29 @@ def _bucket(n_buckets: int):
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
-    """One row per identity: the earliest arrival's fields, face ORed."""
-    first = F.min(
-        F.struct(
-            F.col("first_broker_time"),
-            F.col("first_kafka_partition"),
-            F.col("first_kafka_offset"),
-            F.col("height"),
-            F.col("width"),
-            F.col("payload"),
+    """One row per identity: the earliest arrival's fields, face ORed.
+
+    Rows carry pixels, so this is a window over the identity (one shuffle,
+    one sort) rather than an aggregate of structs, which would sort every row
+    twice."""
+    key = [*S.FRAME_IDENTITY, "bucket"]
+    arrival = ["first_broker_time", "first_kafka_partition", "first_kafka_offset"]
+    ordered = Window.partitionBy(*key).orderBy(*arrival)
+    whole = Window.partitionBy(*key)
+    return (
+        rows.withColumn("_face", F.max("face").over(whole))
+        .withColumn("_first", F.lag(F.lit(1)).over(ordered).isNull())
+        .where(F.col("_first"))
+        .select(
+            *S.FRAME_IDENTITY,
+            "height",
+            "width",
+            F.col("_face").cast("int").alias("face"),
+            "payload",
+            *arrival,
+            "bucket",
         )
     )
-    return rows.groupBy(*S.FRAME_IDENTITY, "bucket").agg(first.alias("_k"), F.max("face").alias("face")).select(
-        *S.FRAME_IDENTITY,
-        F.col("_k.height").alias("height"),
-        F.col("_k.width").alias("width"),
-        F.col("face").cast("int").alias("face"),
-        F.col("_k.payload").alias("payload"),
-        F.col("_k.first_broker_time").alias("first_broker_time"),
-        F.col("_k.first_kafka_partition").alias("first_kafka_partition"),
-        F.col("_k.first_kafka_offset").alias("first_kafka_offset"),
-        "bucket",
-    )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
