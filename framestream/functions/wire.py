@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framestream import schemas as S
-from framestream.functions import times
+from framestream.functions import jpeg, times
 
 _INT_FIELDS = {"cameraId": "int", "frameId": "bigint", "rows": "int", "cols": "int", "face": "int"}
 _INT_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
@@ -53,12 +53,16 @@ def is_padded_base64(data: Column) -> Column:
 _SHORT = {"cameraId": "cam", "frameId": "fid", "timestamp": "ts", "rows": "rows", "cols": "cols", "data": "data", "face": "face"}
 
 
-def with_parsed(df: DataFrame, value: str = "value", name: str = "_p") -> DataFrame:
+def with_parsed(df: DataFrame, value: str = "value", name: str = "_p", encoding: str = "raw") -> DataFrame:
     """Add struct column ``name``: the parse of wire values in column ``value``.
 
     Struct fields: camera_id INT, frame_id BIGINT, event_time TIMESTAMP_NTZ,
-    height INT, width INT, face INT, data STRING (still base64) and error
-    STRING.  Typed fields are null for 'unreadable' and 'missing'.
+    height INT, width INT, face INT, data STRING (still base64), pixels
+    BINARY and error STRING.  Typed fields are null for 'unreadable' and
+    'missing'.  With ``encoding="raw"`` data holds rows x cols x 3 BGR bytes
+    and ``pixels`` is left null (decode with :func:`decode_payload` when
+    needed); with ``encoding="jpeg"`` data is a JPEG, ``pixels`` its decoded
+    BGR bytes, and a JPEG that does not decode to rows x cols is 'bad_image'.
 
     The work is staged in three projections -- parse the text once, read the
     field types and values once, then classify -- so that no expensive
@@ -104,15 +108,22 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_p") -> DataFr
     unreadable = ~F.col("_w_utf8") | F.col("_w_vnull") | ~F.coalesce(F.col("_w_obj"), F.lit(False)) | any_of(wrong)
     missing = any_of(absent)
     c = b.select(*keep, *[F.col(x) for x in b.columns if x.startswith("_w_")], unreadable.alias("_w_unreadable"), missing.alias("_w_missing"))
+    if encoding == "jpeg":
+        # decode once, in its own projection; the image's size is checked below
+        jpeg.register(df.sparkSession)
+        readable = ~F.col("_w_unreadable") & ~F.col("_w_missing") & is_padded_base64(F.col("_w_data"))
+        c = c.withColumn("_w_img", F.when(readable, jpeg.decode(F.unbase64(F.col("_w_data")))))
+    elif encoding != "raw":
+        raise ValueError("encoding must be 'raw' or 'jpeg'")
     # The result leaves through a one-row generator.  A filter on it (such
     # as error IS NULL) cannot be pushed below a generator, so Catalyst does
     # not inline the whole parse into the filter and evaluate it twice.
-    flat = c.select(*keep, F.inline(F.array(_classified())))
+    flat = c.select(*keep, F.inline(F.array(_classified(encoding))))
     fields = [f.name for f in _CLASSIFIED_FIELDS]
     return flat.select(*keep, F.struct(*[F.col(f"_w_o_{f}").alias(f) for f in fields]).alias(name))
 
 
-def _classified() -> Column:
+def _classified(encoding: str = "raw") -> Column:
     camera_id = F.col("_w_cam").cast("int")
     frame_id = F.col("_w_fid")
     rows = F.col("_w_rows").cast("int")
@@ -125,7 +136,13 @@ def _classified() -> Column:
 
     expected = rows.cast("bigint") * cols.cast("bigint") * 3
     bad_payload = ~is_padded_base64(data)
-    bad_image = (rows < 1) | (cols < 1) | (base64_decoded_length(data) != expected)
+    if encoding == "jpeg":
+        img = F.col("_w_img")
+        bad_image = (rows < 1) | (cols < 1) | img.isNull() | (img.height != rows) | (img.width != cols)
+        pixels = img.payload
+    else:
+        bad_image = (rows < 1) | (cols < 1) | (base64_decoded_length(data) != expected)
+        pixels = F.lit(None).cast("binary")
 
     error = (
         F.when(unreadable, F.lit(S.ERR_UNREADABLE))
@@ -142,6 +159,7 @@ def _classified() -> Column:
         F.when(typed_ok, cols).alias("_w_o_width"),
         F.when(typed_ok, face).alias("_w_o_face"),
         F.when(typed_ok, data).alias("_w_o_data"),
+        F.when(error.isNull(), pixels).alias("_w_o_pixels"),
         error.alias("_w_o_error"),
     )
 
@@ -155,6 +173,7 @@ _CLASSIFIED_FIELDS = T.StructType(
         T.StructField("width", T.IntegerType()),
         T.StructField("face", T.IntegerType()),
         T.StructField("data", T.StringType()),
+        T.StructField("pixels", T.BinaryType()),
         T.StructField("error", T.StringType()),
     ]
 ).fields

@@ -33,7 +33,7 @@ FRAME_COLUMNS = [
 ]
 
 
-def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()) -> DataFrame:
+def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = (), encoding: str = "raw") -> DataFrame:
     """Parse each record's JSON value into frame fields and classify failures.
 
     Output: the record position, ``broker_time``, ``camera_id``, ``frame_id``,
@@ -41,11 +41,12 @@ def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = ())
     pixels, null unless ``error`` is null) and ``error`` (null, 'unreadable',
     'missing', 'bad_payload' or 'bad_image').  ``keep_raw`` also keeps
     ``msg_key`` and ``value``; ``extra`` adds named expressions over the raw
-    record (such as digests of ``value``).  Nothing raises on bad input.
+    record (such as digests of ``value``).  ``encoding`` is how ``data``
+    holds the pixels: "raw" BGR bytes or "jpeg".  Nothing raises on bad input.
     """
     raw = ["msg_key", "value"] if keep_raw else []
     selected = messages.select(*S.RECORD_KEY, "broker_time", *(["msg_key"] if keep_raw else []), "value", *extra)
-    parsed = wire.with_parsed(selected, "value", "_p")
+    parsed = wire.with_parsed(selected, "value", "_p", encoding)
     extra_names = [c for c in parsed.columns if c not in (*S.RECORD_KEY, "broker_time", "msg_key", "value", "_p")]
     return parsed.select(
         *S.RECORD_KEY,
@@ -56,14 +57,20 @@ def parse_frames(messages: DataFrame, keep_raw: bool = False, extra: tuple = ())
         F.col("_p.height").alias("height"),
         F.col("_p.width").alias("width"),
         F.col("_p.face").alias("face"),
-        wire.decode_payload(F.col("_p.data"), F.col("_p.error")).alias("payload"),
+        (
+            wire.decode_payload(F.col("_p.data"), F.col("_p.error"))
+            if encoding == "raw"
+            else F.col("_p.pixels")
+        ).alias("payload"),
         F.col("_p.error").alias("error"),
         *raw,
         *extra_names,
     )
 
 
-def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = (), wide: bool = False) -> DataFrame:
+def frame_records(
+    messages: DataFrame, keep_raw: bool = False, extra: tuple = (), wide: bool = False, encoding: str = "raw"
+) -> DataFrame:
     """Distinct records (by topic, partition, offset), parsed.
 
     Records are parsed before they are de-duplicated: copies are identical, so
@@ -72,7 +79,7 @@ def frame_records(messages: DataFrame, keep_raw: bool = False, extra: tuple = ()
     ``wide=True`` when the job reads pixels or raw values (see
     :func:`framestream.sources.messages.distinct_records`).
     """
-    parsed = parse_frames(messages, keep_raw=keep_raw, extra=extra)
+    parsed = parse_frames(messages, keep_raw=keep_raw, extra=extra, encoding=encoding)
     columns = parsed.columns
     # The error travels through the de-duplicating aggregate as a small
     # integer: with only fixed-width columns Spark can use a hash aggregate

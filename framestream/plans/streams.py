@@ -24,13 +24,14 @@ DEFAULT_CASCADE = "cascade-a"
 def stream_records(
     spark: SparkSession, data_dir: str, keep_raw: bool = False, max_files_per_trigger: int | None = None,
     distinct: bool = True,
+    encoding: str = "raw",
 ) -> DataFrame:
     """Parsed records of the frame topic archive, as a stream, with re-read
     copies of a record dropped (``distinct``) on an arrival-time watermark."""
     raw = messages.read_frame_messages(spark, data_dir, streaming=True, max_files_per_trigger=max_files_per_trigger)
     if distinct:
         raw = common.distinct_stream_records(raw)
-    return frames.parse_frames(raw, keep_raw=keep_raw)
+    return frames.parse_frames(raw, keep_raw=keep_raw, encoding=encoding)
 
 
 def _valid_on_capture_watermark(
@@ -157,13 +158,19 @@ def frame_stream_processor(
     max_files_per_trigger: int | None = None,
     model: str = DEFAULT_CASCADE,
     publish: dict | None = None,
+    encoding: str = "raw",
+    publish_encoding: str = "raw",
 ) -> DataFrame:
     """The whole processing job on the frame topic archive; returns the
-    processed frames as published, with their source positions."""
+    processed frames as published, with their source positions.
+    ``encoding`` is how incoming records hold pixels, ``publish_encoding``
+    how published records do ("raw" or "jpeg")."""
     root = _root(spark, root, "frame-processor")
     cascade = detection.load_cascade(tables.read_cascade_nodes(spark, data_dir), model)
-    records = stream_records(spark, data_dir, keep_raw=True, max_files_per_trigger=max_files_per_trigger)
-    writer = processor.batch_writer(f"{root}/sinks", cascade, publish)
+    records = stream_records(
+        spark, data_dir, keep_raw=True, max_files_per_trigger=max_files_per_trigger, encoding=encoding
+    )
+    writer = processor.batch_writer(f"{root}/sinks", cascade, publish, encoding=publish_encoding)
     common.run_available(
         lambda: records.writeStream.foreachBatch(writer).option("checkpointLocation", f"{root}/checkpoint")
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framestream.functions import times, wire
+from framestream.functions import jpeg, times, wire
 from framestream.operators.capture import capture_log_line
 
 BATCH_NAME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
@@ -29,15 +29,24 @@ def batch_start_of(name) -> object:
     return F.to_timestamp_ntz(name, F.lit(BATCH_NAME_FORMAT))
 
 
-def to_wire(frames: DataFrame) -> DataFrame:
-    """Frames -> (msg_key, value) wire records; other columns are kept."""
+def to_wire(frames: DataFrame, encoding: str = "raw", quality: int = 95) -> DataFrame:
+    """Frames -> (msg_key, value) wire records; other columns are kept.
+
+    ``encoding="jpeg"`` publishes each frame's pixels as a JPEG of
+    ``quality`` (JVM codec) instead of raw BGR bytes."""
+    data = F.col("payload")
+    if encoding == "jpeg":
+        jpeg.register(frames.sparkSession)
+        data = jpeg.encode(F.col("payload"), F.col("height"), F.col("width"), quality)
+    elif encoding != "raw":
+        raise ValueError("encoding must be 'raw' or 'jpeg'")
     value = wire.serialize_value(
         F.col("camera_id"),
         F.col("frame_id"),
         F.col("event_time"),
         F.col("height"),
         F.col("width"),
-        F.col("payload"),
+        data,
         F.col("face"),
     )
     return frames.withColumn("msg_key", wire.camera_key(F.col("camera_id"))).withColumn("value", value)

@@ -46,7 +46,13 @@ def process_frames(valid_frames: DataFrame, cascade: detect_fn.Cascade, sigma: f
     return images.blur_frames(drawn, sigma).select(*PROCESSED_COLUMNS, "broker_time")
 
 
-def batch_writer(root: str, cascade: detect_fn.Cascade, publish: dict | None = None, interval: str = "2 seconds"):
+def batch_writer(
+    root: str,
+    cascade: detect_fn.Cascade,
+    publish: dict | None = None,
+    interval: str = "2 seconds",
+    encoding: str = "raw",
+):
     """The ``foreachBatch`` function of the job.
 
     Outputs under ``root``: ``quarantine``, ``frames`` (processed frames with
@@ -63,7 +69,7 @@ def batch_writer(root: str, cascade: detect_fn.Cascade, publish: dict | None = N
             processed = processed.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 versioned_write(processed.select(*PROCESSED_COLUMNS), f"{root}/frames", batch_id)
-                wire_records = sinks.to_wire(processed).select("msg_key", "value")
+                wire_records = sinks.to_wire(processed, encoding=encoding).select("msg_key", "value")
                 if publish:
                     sinks.write_messages(wire_records, format="kafka", **publish)
                 else:

@@ -305,6 +305,36 @@ def test_jpeg_round_trip_is_close(spark, tables_dir, valid_frames):
     assert np.median(errors) < 4.0
 
 
+def test_jpeg_wire_records_parse_back(spark, tables_dir, valid_frames):
+    from framestream.operators import frames as ops
+    from framestream.sources import sinks
+
+    wire_rows = sinks.to_wire(batch.valid(spark, tables_dir), encoding="jpeg").select(
+        *KEY, "broker_time", "msg_key", "value"
+    )
+    # made-up damage for the test: one record's JPEG bytes are cut short
+    damaged = wire_rows.withColumn(
+        "value",
+        F.when(
+            F.col("kafka_offset") == F.lit(min(k[2] for k in valid_frames)),
+            F.encode(F.regexp_replace(F.col("value").cast("string"), r'"data":"([A-Za-z0-9+/]{8})[^"]*"', '"data":"$1"'), "UTF-8"),
+        ).otherwise(F.col("value")),
+    )
+    parsed = {tuple(r[c] for c in KEY): r for r in ops.parse_frames(damaged, encoding="jpeg").collect()}
+    assert len(parsed) == len(valid_frames)
+    errors = Counter(r["error"] for r in parsed.values())
+    assert errors == Counter({None: len(valid_frames) - 1, "bad_image": 1})
+    for key, r in parsed.items():
+        if r["error"] is None:
+            rec = valid_frames[key]
+            assert (r["height"], r["width"], r["frame_id"]) == (rec["height"], rec["width"], rec["frame_id"])
+            diff = np.abs(
+                np.frombuffer(bytes(r["payload"]), np.uint8).astype(int)
+                - np.frombuffer(bytes(rec["payload"]), np.uint8).astype(int)
+            )
+            assert diff.mean() < 6
+
+
 def test_undecodable_jpeg_sets_bad_image(spark):
     from framestream.operators import images as ops
 
