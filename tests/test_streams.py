@@ -128,6 +128,28 @@ def test_processor_publishes_every_valid_frame_once(spark, split_dir, scratch_di
     assert totals == faces
 
 
+def test_processor_reads_and_publishes_jpeg(spark, tables_dir, scratch_dir):
+    from framestream.plans import batch
+    from framestream.sources import sinks
+
+    # a copy of the topic whose records carry JPEG payloads, derived from the real records
+    jpeg_dir = os.path.join(scratch_dir, "tables")
+    valid = batch.valid(spark, tables_dir)
+    records = sinks.to_wire(valid, encoding="jpeg").select(
+        "topic", "kafka_partition", "kafka_offset", "broker_time", "msg_key", "value"
+    )
+    records.write.parquet(os.path.join(jpeg_dir, "frame_messages.parquet"))
+    shutil.copy(os.path.join(tables_dir, "cascade_nodes.parquet"), jpeg_dir)
+    out = streams.frame_stream_processor(
+        spark, jpeg_dir, root=os.path.join(scratch_dir, "run"), encoding="jpeg", publish_encoding="jpeg"
+    )
+    rows = out.collect()
+    assert len(rows) == valid.count()
+    assert all(r["payload"] is not None and len(r["payload"]) == r["height"] * r["width"] * 3 for r in rows)
+    published = spark.read.parquet(os.path.join(scratch_dir, "run", "sinks", "published")).collect()
+    assert len(published) == len(rows)
+
+
 def test_stream_read_from_earliest_equals_batch_read(spark, split_dir, scratch_dir):
     from framestream.sources import messages
     from framestream.streaming import common
