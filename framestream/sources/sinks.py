@@ -1,11 +1,12 @@
 """Writers: wire records to a topic or folder, face-count text directories,
 capture logs, quarantine and frame archives.
 
-Every writer runs on the executors (no rows pass through the driver) and is
-idempotent: folder output is replaced per batch or per partition, so a job
-that is re-run, or a micro-batch replayed after a restart, leaves the same
-content.  Partition directories are overwritten dynamically, touching only
-the partitions present in the data being written.
+Every writer runs on the executors (no rows pass through the driver).  Where
+a job's output is defined per batch or per partition (count directories,
+hourly archive partitions), rewriting replaces exactly those partitions
+(dynamic partition overwrite), so a re-run or a replayed micro-batch leaves
+the same content and other partitions stay as they were.  The other writers
+refuse to write over existing data unless the caller passes ``mode``.
 """
 
 from __future__ import annotations
@@ -52,18 +53,24 @@ def to_wire(frames: DataFrame, encoding: str = "raw", quality: int = 95) -> Data
     return frames.withColumn("msg_key", wire.camera_key(F.col("camera_id"))).withColumn("value", value)
 
 
-def write_messages(wire_records: DataFrame, path: str | None = None, format: str = "parquet", **options: str) -> None:
+def write_messages(
+    wire_records: DataFrame,
+    path: str | None = None,
+    format: str = "parquet",
+    mode: str = "errorifexists",
+    **options: str,
+) -> None:
     """Publish wire records (``msg_key``, ``value``) from the executors.
 
     ``format="kafka"`` sends them to the topic named by ``topic`` in
     ``options`` (with ``kafka.bootstrap.servers``); ``kafka.acks`` defaults to
-    ``all``.  Any file format replaces the folder at ``path``.
+    ``all``.  Any file format writes a folder at ``path`` with save ``mode``.
     """
     if format == "kafka":
         opts = {"kafka.acks": "all", **options}
         wire_records.select(F.col("msg_key").alias("key"), "value").write.format("kafka").options(**opts).save()
         return
-    wire_records.write.mode("overwrite").format(format).options(**options).save(path)
+    wire_records.write.mode(mode).format(format).options(**options).save(path)
 
 
 def read_wire_folder(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -101,24 +108,24 @@ def read_count_directories(spark: SparkSession, path: str) -> DataFrame:
     return df.select(batch_start_of(F.col("batch")).alias("batch_start"), F.col("value").alias("line"))
 
 
-def write_capture_log(frames: DataFrame, table_path: str, text_path: str) -> None:
+def write_capture_log(frames: DataFrame, table_path: str, text_path: str, mode: str = "errorifexists") -> None:
     """A capture log as a table (camera_id, frame_id, event_time) and as text
     lines '<epoch seconds> <frame id>', one text folder per camera."""
     log = frames.select("camera_id", "frame_id", "event_time")
-    log.write.mode("overwrite").parquet(table_path)
+    log.write.mode(mode).parquet(table_path)
     (
         log.select(
             F.col("camera_id").cast("string").alias("camera"),
             capture_log_line(F.col("event_time"), F.col("frame_id")).alias("value"),
         )
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("camera")
         .text(text_path)
     )
 
 
-def write_table(df: DataFrame, path: str, format: str = "parquet") -> None:
-    df.write.mode("overwrite").format(format).save(path)
+def write_table(df: DataFrame, path: str, format: str = "parquet", mode: str = "errorifexists") -> None:
+    df.write.mode(mode).format(format).save(path)
 
 
 def archive_by_hour(frames: DataFrame, path: str) -> None:
