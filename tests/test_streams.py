@@ -150,6 +150,30 @@ def test_processor_reads_and_publishes_jpeg(spark, tables_dir, scratch_dir):
     assert len(published) == len(rows)
 
 
+def test_map_frames_runs_on_a_stream(spark, split_dir, scratch_dir):
+    import numpy as np
+
+    from framestream.functions import pixels
+    from framestream.operators import frames as ops
+    from framestream.operators import images as image_ops
+    from framestream.streaming import common
+
+    stream = ops.valid_frames(streams.stream_records(spark, split_dir, max_files_per_trigger=2))
+    mapped = image_ops.map_frames(stream, pixels.to_gray).select("kafka_partition", "kafka_offset", "payload", "n_channels")
+    common.run_available(
+        lambda: mapped.writeStream.format("parquet")
+        .option("path", os.path.join(scratch_dir, "out"))
+        .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint"))
+    )
+    got = {(r[0], r[1]): bytes(r[2]) for r in spark.read.parquet(os.path.join(scratch_dir, "out")).collect()}
+    cols, rows = run_sql(reference_sql.PARSE_FRAME_MESSAGES_SQL, split_dir)
+    valid = [dict(zip(cols, r)) for r in rows if r[-1] is None]
+    assert len(got) == len(valid)
+    for rec in valid:
+        im = np.frombuffer(bytes(rec["payload"]), np.uint8).reshape(rec["height"], rec["width"], 3)
+        assert got[(rec["kafka_partition"], rec["kafka_offset"])] == pixels.to_gray(im).tobytes()
+
+
 def test_stream_read_from_earliest_equals_batch_read(spark, split_dir, scratch_dir):
     from framestream.sources import messages
     from framestream.streaming import common
