@@ -344,6 +344,16 @@ def test_undecodable_jpeg_sets_bad_image(spark):
     assert r["error"] == "bad_image" and r["payload"] is None
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["blur_frames", "convolve_frames", "grayscale_frames", "rescale_frames", "map_frames", "draw_boxes", "detect_faces", "encode_frames_jpeg"],
+)
+def test_pixel_jobs_on_odd_tables_give_one_row_per_valid_frame(spark, odd_dir, name):
+    _, valid = run_sql(reference_sql._PARSED + "SELECT topic, kafka_partition, kafka_offset FROM valid", odd_dir)
+    rows = getattr(images, name)(spark, odd_dir).select(*KEY).collect()
+    assert Counter(tuple(r) for r in rows) == Counter(valid)
+
+
 def test_cascade_model_loads_from_table(spark, tables_dir):
     from framestream.sources import tables
 
