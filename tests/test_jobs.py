@@ -354,6 +354,22 @@ def test_pixel_jobs_on_odd_tables_give_one_row_per_valid_frame(spark, odd_dir, n
     assert Counter(tuple(r) for r in rows) == Counter(valid)
 
 
+def test_kafka_source_columns_map_to_the_record_schema(spark):
+    import datetime as dt
+
+    from framestream.sources import messages
+
+    # a made-up row shaped like the Kafka source's output (no broker is available here)
+    kafka_like = spark.createDataFrame(
+        [(b"7", b'{"x": 1}', "camera-frames", 3, 42, dt.datetime(2024, 5, 6, 9, 0, 0, 123456, tzinfo=dt.timezone.utc), 0)],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT",
+    )
+    row = messages._from_kafka(kafka_like).collect()[0]
+    assert messages._from_kafka(kafka_like).columns == ["topic", "kafka_partition", "kafka_offset", "broker_time", "msg_key", "value"]
+    assert (row["topic"], row["kafka_partition"], row["kafka_offset"], bytes(row["msg_key"])) == ("camera-frames", 3, 42, b"7")
+    assert row["broker_time"] == dt.datetime(2024, 5, 6, 9, 0, 0, 123456)
+
+
 def test_cascade_model_loads_from_table(spark, tables_dir):
     from framestream.sources import tables
 
