@@ -21,7 +21,6 @@ import subprocess
 import tempfile
 import zipfile
 
-import pyspark
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +39,7 @@ _SOURCE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "java", "Fram
 _jar_path: str | None = None
 
 
-def _build_jar() -> str:
+def _build_jar(spark: SparkSession) -> str:
     """Compile the codec class against Spark's jars and pack it (once per process)."""
     global _jar_path
     if _jar_path and os.path.exists(_jar_path):
@@ -48,7 +47,7 @@ def _build_jar() -> str:
     build = tempfile.mkdtemp(prefix="framestream-codec-")
     classes = os.path.join(build, "classes")
     os.makedirs(classes)
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
+    spark_jars = spark.sparkContext._jvm.System.getProperty("java.class.path")
     subprocess.run(
         ["javac", "-nowarn", "-cp", spark_jars, "-d", classes, _SOURCE],
         check=True,
@@ -66,7 +65,7 @@ def register(spark: SparkSession) -> None:
     """Make the JPEG functions available in ``spark`` (idempotent)."""
     if spark.catalog.functionExists(ENCODE) and spark.catalog.functionExists(DECODE):
         return
-    spark.sql(f"ADD JAR '{_build_jar()}'")
+    spark.sql(f"ADD JAR '{_build_jar(spark)}'")
     spark.udf.registerJavaFunction(ENCODE, "framestream.codec.FrameJpeg$Encode", T.BinaryType())
     spark.udf.registerJavaFunction(DECODE, "framestream.codec.FrameJpeg$Decode", DECODED_TYPE)
 

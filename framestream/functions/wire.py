@@ -15,7 +15,10 @@ column that Catalyst prunes whenever a job does not use the pixels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +29,10 @@ _INT_FIELDS = {"cameraId": "int", "frameId": "bigint", "rows": "int", "cols": "i
 _INT_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 # Standard base64 alphabet with at most two padding characters at the end.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
+
+# Epoch seconds of the years 1 to 9999, which a timestamp can hold.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _field(v: Column, name: str) -> Column:
@@ -50,6 +56,19 @@ def is_padded_base64(data: Column) -> Column:
     return (F.length(data) % 4 == 0) & data.rlike(_BASE64_CHARS)
 
 
+@contextmanager
+def _duplicate_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON objects that repeat a key stay readable (the last value counts).
+    Spark reads the setting when an expression is resolved."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 _SHORT = {"cameraId": "cam", "frameId": "fid", "timestamp": "ts", "rows": "rows", "cols": "cols", "data": "data", "face": "face"}
 
 
@@ -71,7 +90,8 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_p", encoding:
     keep = [F.col(c) for c in df.columns]
     text = F.col(value).cast("string")
     utf8_ok = F.col(value).isNotNull() & F.is_valid_utf8(text)
-    a = df.select(*keep, utf8_ok.alias("_w_utf8"), F.when(utf8_ok, F.try_parse_json(text)).alias("_w_v"))
+    with _duplicate_keys_allowed(df.sparkSession):
+        a = df.select(*keep, utf8_ok.alias("_w_utf8"), F.when(utf8_ok, F.try_parse_json(text)).alias("_w_v"))
 
     v = F.col("_w_v")
     fields = [F.schema_of_variant(v).startswith("OBJECT<").alias("_w_obj")]
@@ -95,7 +115,8 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_p", encoding:
             wrong.append(present & ~F.coalesce(fits, F.lit(False)))
         elif field == "timestamp":
             numeric = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT")) | t.startswith("DECIMAL(")
-            wrong.append(present & ~numeric)
+            fits = F.col("_w_ts").between(_FIRST_SECOND, _LAST_SECOND)
+            wrong.append(present & ~(numeric & F.coalesce(fits, F.lit(False))))
         else:  # data
             wrong.append(present & (t != F.lit("STRING")))
 
@@ -129,12 +150,13 @@ def _classified(encoding: str = "raw") -> Column:
     rows = F.col("_w_rows").cast("int")
     cols = F.col("_w_cols").cast("int")
     face = F.col("_w_face").cast("int")
-    micros = (F.col("_w_ts") * F.lit(1_000_000)).cast("bigint")
+    in_range = F.col("_w_ts").between(_FIRST_SECOND, _LAST_SECOND)
+    micros = F.when(in_range, (F.col("_w_ts").cast("decimal(20,6)") * F.lit(1_000_000)).cast("bigint"))
     data = F.col("_w_data")
     unreadable = F.col("_w_unreadable")
     missing = F.col("_w_missing")
 
-    expected = rows.cast("bigint") * cols.cast("bigint") * 3
+    expected = rows.cast("decimal(10,0)") * cols.cast("decimal(10,0)") * 3  # may exceed 64 bits
     bad_payload = ~is_padded_base64(data)
     if encoding == "jpeg":
         img = F.col("_w_img")

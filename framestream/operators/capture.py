@@ -80,18 +80,27 @@ def delivery_loss_by_run(parsed: DataFrame, delivered: DataFrame) -> DataFrame:
     ``delivered`` holds the distinct identities (camera_id, frame_id,
     event_time) of valid frames.  The match is an equi-join on the full
     identity, whose keys are fine-grained, so no camera becomes a hot key.
+    A file without a readable line has logged nothing and lost nothing.
     """
+    files = parsed.groupBy("log_path").agg(F.min("camera_id").alias("_label"))
     captures = parsed.where("ok").select("log_path", "camera_id", "frame_id", "event_time").distinct()
     hit = delivered.select("camera_id", "frame_id", "event_time").distinct().withColumn("_hit", F.lit(True))
     joined = captures.join(hit, ["camera_id", "frame_id", "event_time"], "left")
     lost = F.col("_hit").isNull()
-    return joined.groupBy("log_path").agg(
+    runs = joined.groupBy("log_path").agg(
         F.min("camera_id").alias("camera_id"),
         F.count(F.lit(1)).alias("logged"),
         F.count(F.when(~lost, 1)).alias("delivered"),
         F.count(F.when(lost, 1)).alias("lost"),
         F.sort_array(F.collect_list(F.when(lost, F.col("frame_id")))).alias("lost_ids"),
     )
+    none = F.lit(0).cast("bigint")
+    return files.join(runs, "log_path", "left").select(
+        "log_path",
+        F.coalesce("camera_id", "_label").alias("camera_id"),
+        *[F.coalesce(name, none).alias(name) for name in ("logged", "delivered", "lost")],
+        F.coalesce("lost_ids", F.array().cast("array<bigint>")).alias("lost_ids"),
+    )
 
 
 def capture_log_line(event_time, frame_id) -> object:

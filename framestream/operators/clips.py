@@ -28,8 +28,9 @@ def complete_frames() -> object:
 
 
 def frame_time(start_time, index, fps) -> object:
-    """``start_time + index / fps`` seconds, floored to the microsecond."""
-    offset = F.floor(index.cast("double") * F.lit(1e6) / fps).cast("bigint")
+    """``start_time + index / fps`` seconds, floored to the microsecond; null
+    when the clip has no frame rate."""
+    offset = F.floor(index.cast("double") * F.lit(1e6) / F.when(fps > 0, fps)).cast("bigint")
     return times.from_micros(times.to_micros(start_time) + offset)
 
 
@@ -68,7 +69,7 @@ def clip_integrity_report(clips: DataFrame) -> DataFrame:
         "content_bytes",
         whole.alias("complete_frames"),
         trailing.alias("trailing_bytes"),
-        (whole / F.col("fps")).alias("duration_s"),
+        (whole / F.when(F.col("fps") > 0, F.col("fps"))).alias("duration_s"),
         status.alias("status"),
     )
 

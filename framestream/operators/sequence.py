@@ -56,19 +56,23 @@ def with_adaptive_time_bucket(
     name: str = "_tbucket",
 ) -> DataFrame:
     """Add ``name``, a time bucket whose width is chosen per key so that a
-    bucket holds about ``target_rows`` rows: width = the key's time span x
-    target_rows / its row count.  A camera with many rows gets narrow
-    buckets, a quiet one wide buckets.
+    bucket holds about ``target_rows`` rows: width = the time span of nearly
+    all of the key's rows x target_rows / its row count.  A camera with many
+    rows gets narrow buckets, a quiet one wide buckets.  The outermost half
+    percent at either end does not count, so a few frames from a wrong clock
+    do not stretch the buckets of all others.
 
     The widths are one row per key.  They are broadcast when their count is
     checked to be at most ``BROADCAST_KEYS_LIMIT``; beyond that they join
     normally (adaptive execution splits a skewed join partition).
     """
     us = times.to_micros(ts)
-    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
+    ends = F.percentile_approx(us, [0.005, 0.995], 1_000)
+    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), ends.alias("_ends"))
+    span = (F.get("_ends", F.lit(1)) - F.get("_ends", F.lit(0)) + 1).cast("double")
     width = F.greatest(
         F.lit(times.parse_interval_us(min_width)),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(int(target_rows)) / F.col("_n")),
+        F.ceil(span * F.lit(float(target_rows)) / F.col("_n")),
     ).cast("bigint")
     widths = stats.select(*by, width.alias("_width"))
     if widths.count() <= BROADCAST_KEYS_LIMIT:

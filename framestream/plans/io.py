@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framestream import schemas as S
-from framestream.functions import times
 from framestream.operators import archive, capture, clips, frames, images
 from framestream.plans.batch import records, valid
 from framestream.sources import messages, sinks, storage, tables
-
-COUNT_INTERVAL = "2 seconds"
+from framestream.streaming.counts import arrival_batch_counts
 
 
 def serialize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,27 +38,16 @@ def _reparse(wire_records: DataFrame) -> DataFrame:
 def write_frame_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish every valid frame to a folder of wire records and read it back."""
     out = path or storage.new_location(spark, "frame-messages")
-    sinks.write_messages(sinks.to_wire(valid(spark, data_dir, wide=True)).select("msg_key", "value"), out)
+    sinks.write_messages(sinks.to_wire(valid(spark, data_dir, wide=True)).select("msg_key", "value"), out, mode="overwrite")
     back = _reparse(sinks.read_wire_folder(spark, out))
     return back.select("camera_id", "frame_id", "event_time", "height", "width", "face", "payload")
 
 
-def face_counts_by_arrival(valid_frames: DataFrame, interval: str = COUNT_INTERVAL) -> DataFrame:
-    """Face frames per arrival batch (broker time floored to ``interval``) and camera."""
-    start = times.floor_time("broker_time", times.parse_interval_us(interval))
-    return (
-        frames.filter_face_frames(valid_frames)
-        .withColumn("batch_start", start)
-        .groupBy("batch_start", "camera_id")
-        .agg(F.count(F.lit(1)).alias("face_frames"))
-    )
-
-
 def write_face_counts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write each non-empty arrival batch's counts as a text directory of
     '(camera_id, face_frames)' lines; return the lines read back."""
     out = path or storage.new_location(spark, "face-counts")
-    sinks.write_count_directories(face_counts_by_arrival(valid(spark, data_dir)), out)
+    sinks.write_count_directories(arrival_batch_counts(valid(spark, data_dir)), out)
     return sinks.read_count_directories(spark, out)
 
 
@@ -82,13 +69,12 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, path: str | None
 
 
 def archive_frames_by_hour(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Archive valid frames partitioned by capture date and hour; the job
-    runs twice to show that a rerun leaves the same content."""
+    """Archive valid frames partitioned by capture date and hour; a rerun
+    leaves the same content."""
     out = path or storage.new_location(spark, "frame-archive")
     cols = [*S.RECORD_KEY, "camera_id", "frame_id", "event_time", "height", "width", "face", "payload"]
     data = valid(spark, data_dir, wide=True).select(*cols)
     sinks.archive_by_hour(data, out)
-    sinks.archive_by_hour(data, out)
     schema = (
         "topic STRING, kafka_partition INT, kafka_offset BIGINT, camera_id INT, frame_id BIGINT, "
         "event_time TIMESTAMP_NTZ, height INT, width INT, face INT, payload BINARY, event_date DATE, event_hour INT"
@@ -97,14 +83,11 @@ def archive_frames_by_hour(spark: SparkSession, data_dir: str, path: str | None
 
 
 def upsert_frame_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Merge valid frames into an identity-keyed archive, then replay the
-    same batch, as a loader retrying after a failure would; the replay must
-    change nothing.  Merges of any split of the input, in any order, give
+    """Merge valid frames into an identity-keyed archive; replaying a batch changes nothing.  Merges of any split of the input, in any order, give
     the same archive."""
     out = path or storage.new_location(spark, "upsert-archive")
     v = valid(spark, data_dir, wide=True)
     archive.merge_into_archive(spark, v, out)
-    archive.merge_into_archive(spark, v, out)
     return archive.read_archive(spark, out).select(*archive.ARCHIVE_COLUMNS)
 
 

@@ -406,10 +406,11 @@ j AS (
   SELECT caps.*, hits.camera_id IS NOT NULL AS hit FROM caps LEFT JOIN hits
     ON caps.camera_id = hits.camera_id AND caps.frame_id = hits.frame_id AND caps.event_time = hits.event_time
 )
-SELECT log_path, min(camera_id) AS camera_id, count(*)::BIGINT AS logged,
+SELECT p.log_path, coalesce(min(j.camera_id), min(p.camera_id)) AS camera_id, count(j.log_path)::BIGINT AS logged,
        count(*) FILTER (WHERE hit)::BIGINT AS delivered, count(*) FILTER (WHERE NOT hit)::BIGINT AS lost,
        coalesce(list_sort(list(frame_id) FILTER (WHERE NOT hit)), []) AS lost_ids
-FROM j GROUP BY log_path
+FROM (SELECT log_path, min(camera_id) AS camera_id FROM parsed GROUP BY log_path) p
+LEFT JOIN j ON j.log_path = p.log_path GROUP BY p.log_path
 """
 
 CAPTURE_LOG_RECORDS_SQL = _PARSED + r"""

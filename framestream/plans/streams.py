@@ -27,7 +27,7 @@ def stream_records(
     encoding: str = "raw",
 ) -> DataFrame:
     """Parsed records of the frame topic archive, as a stream, with re-read
-    copies of a record dropped (``distinct``) on an arrival-time watermark."""
+    copies of a record dropped (``distinct``)."""
     raw = messages.read_frame_messages(spark, data_dir, streaming=True, max_files_per_trigger=max_files_per_trigger)
     if distinct:
         raw = common.distinct_stream_records(raw)
@@ -52,18 +52,16 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
 
 
 def dedupe_frames_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None,
-    watermark: str = "1 hour",
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Let each frame identity pass once; identities seen are kept in
-    checkpointed state until the capture-time watermark passes them."""
+    """Let each frame identity pass once, whatever order the input is read in;
+    all identities seen are kept in checkpointed state."""
     root = _root(spark, root, "dedupe-stream")
     # copies of a record share its identity, so one identity-keyed state covers both
     valid = frames.valid_frames(
         stream_records(spark, data_dir, max_files_per_trigger=max_files_per_trigger, distinct=False)
     )
-    keyed = valid.withColumn("_t", times.instant("event_time")).withWatermark("_t", watermark)
-    once = keyed.dropDuplicates(["camera_id", "frame_id", "_t"]).select(
+    once = valid.dropDuplicates(["camera_id", "frame_id", "event_time"]).select(
         "camera_id", "frame_id", "event_time", "kafka_partition", "kafka_offset", "height", "width", "face"
     )
     common.run_available(
@@ -106,7 +104,9 @@ def face_counts_windowed_stream(
     watermark: str = "1 minute",
 ) -> DataFrame:
     """Capture-time 2-second face counts with a watermark (append mode);
-    windows still open when the input ends are not emitted."""
+    windows still open when the input ends are not emitted.  Frames can arrive
+    15 minutes late; raise ``watermark`` to count those too, at the price of
+    later results and more state."""
     root = _root(spark, root, "windowed-stream")
     valid = _valid_on_capture_watermark(spark, data_dir, watermark, max_files_per_trigger)
     out = counts.face_counts_windowed_stream(valid)
@@ -127,12 +127,11 @@ def viewer_reorder_stream(
     valid = frames.valid_frames(stream_records(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     out = reorder.reorder_stream(valid)
     common.run_available(
-        lambda: out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/out")
+        lambda: out.writeStream.foreachBatch(lambda df, bid: common.versioned_write(df, f"{root}/out", bid))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    return spark.read.schema(reorder.OUTPUT_SCHEMA).parquet(f"{root}/out")
+    schema = f"{reorder.OUTPUT_SCHEMA}, batch_id BIGINT"
+    return common.latest_versions(spark, f"{root}/out", ["camera_id", "arrival_n"], schema)
 
 
 def buffer_depth_stream(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from framestream.functions import jpeg, times, wire
 from framestream.operators.capture import capture_log_line
+from framestream.sources import storage
 
 BATCH_NAME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
@@ -104,7 +105,9 @@ def write_count_directories(counts: DataFrame, path: str) -> None:
 
 def read_count_directories(spark: SparkSession, path: str) -> DataFrame:
     """(batch_start, line) read back from :func:`write_count_directories`."""
-    df = spark.read.schema("value STRING, batch STRING").text(path)
+    schema = "value STRING, batch STRING"
+    # no batch had anything to count: the folder was never made
+    df = spark.read.schema(schema).text(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
     return df.select(batch_start_of(F.col("batch")).alias("batch_start"), F.col("value").alias("line"))
 
 

@@ -43,3 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

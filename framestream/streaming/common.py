@@ -1,7 +1,6 @@
 """Shared pieces of the Structured Streaming jobs.
 
-* ``distinct_stream_records`` drops re-read copies of a topic record with
-  watermarked state, so state for old positions is evicted.
+* ``distinct_stream_records`` drops re-read copies of a topic record.
 * ``run_available`` processes everything available and stops, the way a
   scheduled catch-up run of a streaming job does; the checkpoint lets the
   next run resume where this one stopped.
@@ -19,32 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framestream import schemas as S
-from framestream.functions import times
 
-WATERMARK_COLUMN = "_arrival_instant"
-
-
-def distinct_stream_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop copies of a record position seen within ``delay`` of arrival
-    time.  Copies share the broker time, so the state of a position is
-    dropped once the watermark passes it."""
-    with_wm = records.withColumn(WATERMARK_COLUMN, times.instant("broker_time")).withWatermark(
-        WATERMARK_COLUMN, delay
-    )
-    return with_wm.dropDuplicates([*S.RECORD_KEY, WATERMARK_COLUMN]).drop(WATERMARK_COLUMN)
+def distinct_stream_records(records: DataFrame) -> DataFrame:
+    """Drop copies of a record position.  Archives can be read in any order, so
+    no position may ever be forgotten: the state store keeps every key seen
+    (use one that spills to disk, such as RocksDB).  A live topic source tracks
+    its offsets and needs no de-duplication."""
+    return records.dropDuplicates(list(S.RECORD_KEY))
 
 
 def run_available(
     writer_factory: Callable[[], object],
-    timeout_s: float | None = 600,
 ) -> StreamingQuery:
     """Start ``writer_factory()`` (a DataStreamWriter with its checkpoint set)
     with an available-now trigger and wait until it has consumed everything."""
     query = writer_factory().trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streaming run did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query

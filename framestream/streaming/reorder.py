@@ -1,13 +1,11 @@
 """The viewer's reorder buffer on a stream.
 
-Per camera the state holds the arrival count and the frames of the current,
-incomplete block (at most ``block`` frames, so state stays bounded).  Each
-micro-batch appends the camera's new frames in arrival order; every block
-that is followed by a later arrival is released sorted by frame id, with its
-play positions, and the rest stays held.  The output equals the batch
-operator :func:`framestream.operators.ordering.reorder_frames` restricted to
-released frames, however the stream is cut into micro-batches, as long as
-micro-batches follow arrival order.
+Arrivals are numbered in broker order, which need not be the order in which an
+archive's files are read.  The state therefore holds each camera's arrivals so far
+(about 40 bytes per frame, without pixels).  A micro-batch releases the blocks
+that it completes, and releases again those already out into which an earlier
+arrival falls.  The sink keeps the newest version of each play position, so its
+content equals the batch operator's, however the stream is cut.
 """
 
 from __future__ import annotations
@@ -30,70 +28,40 @@ OUTPUT_SCHEMA = (
     "camera_id INT, arrival_n BIGINT, block_id BIGINT, play_seq BIGINT, frame_id BIGINT, "
     "event_time TIMESTAMP_NTZ, kafka_partition INT, kafka_offset BIGINT"
 )
-STATE_SCHEMA = (
-    "arrivals BIGINT, held_n ARRAY<BIGINT>, held_frame ARRAY<BIGINT>, held_event_us ARRAY<BIGINT>, "
-    "held_partition ARRAY<INT>, held_offset ARRAY<BIGINT>"
-)
-_ORDER = ["broker_us", "kafka_partition", "kafka_offset", "topic"]
+STATE_SCHEMA = "broker_us ARRAY<BIGINT>, kafka_partition ARRAY<INT>, kafka_offset ARRAY<BIGINT>, frame_id ARRAY<BIGINT>, event_us ARRAY<BIGINT>"
+_ORDER = ["broker_us", "kafka_partition", "kafka_offset"]
+_HELD = [*_ORDER, "frame_id", "event_us"]
 
 
 def _release(block: int):
     def release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        camera = key[0]
-        new = pd.concat(list(batches), ignore_index=True).sort_values(_ORDER, kind="stable")
-        if state.exists:
-            arrivals, h_n, h_frame, h_us, h_part, h_off = state.get
-        else:
-            arrivals, h_n, h_frame, h_us, h_part, h_off = 0, [], [], [], [], []
-        n_new = len(new)
-        n = np.concatenate([np.asarray(h_n, dtype=np.int64), arrivals + 1 + np.arange(n_new, dtype=np.int64)])
-        frame = np.concatenate([np.asarray(h_frame, dtype=np.int64), new["frame_id"].to_numpy(np.int64)])
-        ev_us = np.concatenate([np.asarray(h_us, dtype=np.int64), new["event_us"].to_numpy(np.int64)])
-        part = np.concatenate([np.asarray(h_part, dtype=np.int64), new["kafka_partition"].to_numpy(np.int64)])
-        off = np.concatenate([np.asarray(h_off, dtype=np.int64), new["kafka_offset"].to_numpy(np.int64)])
-        total = arrivals + n_new
-        blocks = (n - 1) // block
+        new = pd.concat(list(batches), ignore_index=True)[_HELD]
+        old = pd.DataFrame(dict(zip(_HELD, state.get))) if state.exists else new.head(0)
+        both = pd.concat([old.assign(new=False), new.assign(new=True)], ignore_index=True)
+        both = both.sort_values(_ORDER, kind="stable", ignore_index=True)
+        state.update(tuple(both[name].astype("int64").tolist() for name in _HELD))
         # a block is released once the arrival right after it exists
-        released = block * (blocks + 1) + 1 <= total
-        if released.any():
-            idx = np.nonzero(released)[0]
-            out = pd.DataFrame(
-                {
-                    "arrival_n": n[idx],
-                    "block_id": blocks[idx],
-                    "frame_id": frame[idx],
-                    "event_us": ev_us[idx],
-                    "kafka_partition": part[idx].astype(np.int32),
-                    "kafka_offset": off[idx],
-                }
+        out_before, out_now = max(len(old) - 1, 0) // block, (len(both) - 1) // block
+        first_changed = int(both["new"].to_numpy().argmax()) // block
+        first = min(first_changed, out_before)
+        out = both.iloc[first * block : out_now * block]
+        if len(out):
+            n = out.index.to_numpy(np.int64)
+            out = out.assign(
+                camera_id=np.int32(key[0]), arrival_n=n + 1, block_id=n // block, event_time=pd.to_datetime(out["event_us"], unit="us")
             ).sort_values(["block_id", "frame_id", "arrival_n"], kind="stable")
-            rank = out.groupby("block_id").cumcount().to_numpy(np.int64)
-            out["play_seq"] = out["block_id"].to_numpy(np.int64) * block + rank
-            out["camera_id"] = np.int32(camera)
-            out["event_time"] = pd.to_datetime(out["event_us"], unit="us")
-            yield out[
+            yield out.assign(play_seq=first * block + np.arange(len(out)))[
                 ["camera_id", "arrival_n", "block_id", "play_seq", "frame_id", "event_time", "kafka_partition", "kafka_offset"]
             ]
-        keep = ~released
-        state.update(
-            (
-                int(total),
-                n[keep].tolist(),
-                frame[keep].tolist(),
-                ev_us[keep].tolist(),
-                part[keep].astype(int).tolist(),
-                off[keep].tolist(),
-            )
-        )
 
     return release
 
 
 def reorder_stream(valid_frames: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Released frames of each camera's reorder buffer (append-only)."""
+    """Released frames of each camera's reorder buffer; a later row for the same
+    camera and arrival number replaces an earlier one."""
     prepared = valid_frames.select(
         "camera_id",
-        "topic",
         "kafka_partition",
         "kafka_offset",
         times.to_micros("broker_time").alias("broker_us"),

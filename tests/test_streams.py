@@ -42,7 +42,8 @@ def split_table(src_dir: str, dst_dir: str, name: str, parts: int, sort_by: str
 @pytest.fixture(scope="module")
 def split_dir(tables_dir, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("split"))
-    split_table(tables_dir, d, "frame_messages", 5, "broker_time")
+    # partition by partition, as archives are stored: arrival times jump back with every file
+    split_table(tables_dir, d, "frame_messages", 5, "kafka_partition")
     split_table(tables_dir, d, "player_events", 4, None, shuffle_seed=5)
     for name in OTHER_TABLES:
         shutil.copy(os.path.join(tables_dir, f"{name}.parquet"), d)
