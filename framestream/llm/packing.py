@@ -9,7 +9,9 @@ space of the open sequences finds the first that fits in logarithmic time.
 
 from __future__ import annotations
 
+import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 GROUP_DOCS = 4_096
 GROUP_TOKENS = 8_000_000  # a group closes earlier when its documents are long
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 800_000
+TEXTS_AT_ONCE = 256
 
 PACKED = (
     "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -83,27 +86,45 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            if len(self.known) > WORDS_REMEMBERED:
-                self.known.clear()
-            new = list(set(words) - self.known.keys())
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join([self.known[w] for w in words])
+    @staticmethod
+    def _plain(word: str) -> tuple[str, ...]:
+        """Parts with the same ids: the tokenizer ignores case, and cuts between
+        a letter and the mark after it."""
+        if not word.isascii():
+            return (word,)
+        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            return word[:-1].lower(), word[-1]
+        return (word.lower(),)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of every text."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > WORDS_REMEMBERED:
+            self.known.clear()
+        new = [word for word in set().union(*words) if word not in self.known]
+        plain = {word: self._plain(word) for word in new}
+        todo = list({part for parts in plain.values() for part in parts if part not in self.known})
+        for at in range(0, len(todo), 10_000):
+            part = todo[at : at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids = found.ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, parts in plain.items():
+            self.known[word] = b"".join([self.known[part] for part in parts])
+        return [b"".join([self.known[word] for word in own]) for own in words]
+
+
+@functools.cache
+def word_tokens(path: str) -> WordTokens:
+    """Kept for as long as the worker process lives, over many tasks."""
+    return WordTokens(path)
 
 
 def _packer(tokenizer_path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 36
         names, texts, held = [], [], 0
 
@@ -129,10 +150,11 @@ def _packer(tokenizer_path: str, capacity: int, end_id: int):
             names, texts, held = [], [], 0
 
         for batch in batches:
-            for name, text in zip(batch["id"].to_pylist(), batch["text"]):
-                names.append(name)
-                texts.append(tokens.ids(text.as_py() or "") + end)
-                held += len(texts[-1]) // 4
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                names += part["id"].to_pylist()
+                texts += [ids + end for ids in tokens.ids([text or "" for text in part["text"].to_pylist()])]
+                held += sum(len(ids) for ids in texts[-part.num_rows :]) // 4
                 if len(names) >= GROUP_DOCS or held >= GROUP_TOKENS:
                     yield from close()
         yield from close()

@@ -15,10 +15,12 @@ start, so words can be cut on their own, and which has a piece for every byte.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,29 +31,38 @@ TEXTS_AT_ONCE = 500
 _WORD = re.compile(rb" *[^ \n]+| +|\n")  # no piece holds a line feed
 
 
+def load_vocabulary(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
+def piece_bytes(model) -> list[bytes]:
+    """What every piece spells; control pieces spell nothing."""
+
+    def spelt(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        return b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).replace("▁", " ").encode()
+
+    return [spelt(i) for i in range(model.get_piece_size())]
+
+
 class Pieces:
     """The vocabulary: bytes of every piece, a weight that falls with its rank,
     and a trie whose rows give the next state for each byte (0: no piece)."""
 
     def __init__(self, path: str, sharpness: float):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
-        self.bytes: list[bytes] = []
-        self.weight = np.ones(size)
+        model = load_vocabulary(path)
+        self.bytes = piece_bytes(model)
+        self.weight = np.ones(len(self.bytes))
         self.of_byte = np.zeros(256, np.int32)
         known: dict[bytes, int] = {}
-        for i in range(size):
+        for i, piece in enumerate(self.bytes):
             if model.is_byte(i):
-                value = int(model.id_to_piece(i)[1:-1], 16)
-                self.of_byte[value] = i
-                self.bytes.append(bytes([value]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.bytes.append(b"")
-            else:
-                self.bytes.append(model.id_to_piece(i).replace("▁", " ").encode())
-                known[self.bytes[-1]] = i
+                self.of_byte[piece[0]] = i
+            elif piece:
+                known[piece] = i
                 self.weight[i] = (2.0 - model.get_score(i)) ** -sharpness
         states = {b"": 1}
         for piece in known:
@@ -65,6 +76,12 @@ class Pieces:
                 self.ends[state] = known.get(prefix, -1)
 
 
+@functools.cache
+def vocabulary(path: str, sharpness: float) -> Pieces:
+    """Kept for as long as the worker process lives, over many tasks."""
+    return Pieces(path, sharpness)
+
+
 class Lattices:
     """All cuts of a list of distinct words.
 
@@ -113,6 +130,8 @@ class Lattices:
         """Sum the weight of all ways to each node, in order of depth."""
         total, share = np.zeros(nodes + 1), np.zeros(len(weight))
         total[self.first_node] = 1.0
+        if depth.max(initial=0) < 1 << 16:
+            depth = depth.astype(np.uint16)  # sorts in linear time
         order = np.argsort(depth, kind="stable")
         cuts = np.searchsorted(depth[order], np.arange(1, int(depth.max(initial=0)) + 2))
         for a, b in zip(cuts[:-1], cuts[1:]):
@@ -149,18 +168,19 @@ def sample_pieces(pieces: Pieces, texts: list[bytes], seeds: np.ndarray) -> tupl
     left = np.array([len(w) for w in number], np.int64)[which]
     place = np.arange(len(nodes)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = mix(np.repeat(seeds.view(np.uint64), counts) + mix(place.astype(np.uint64)))
-    at, drawn, places = np.arange(len(nodes)), [], []
+    at, drawn, per_word = np.arange(len(nodes)), [], np.zeros(len(nodes), np.int64)
     while len(at):
         chance = (mix(seed[at] + left[at].astype(np.uint64)) >> np.uint64(24)) / float(1 << 40)
         arc = np.searchsorted(lattices.keys, nodes[at] + left[at] + chance, side="right")
         left[at] -= lattices.length[arc]
-        drawn.append(lattices.piece[arc])
-        places.append(at << 32 | left[at])
+        drawn.append((at, lattices.piece[arc]))
+        per_word[at] += 1
         at = at[left[at] > 0]
-    where = np.concatenate(places)
-    order = np.argsort(where)
-    ends = np.concatenate([[0], np.cumsum(np.bincount(where >> 32, minlength=len(nodes)))])
-    return np.concatenate(drawn)[order], ends[np.concatenate([[0], np.cumsum(counts)])]
+    ends = np.concatenate([[0], np.cumsum(per_word)])
+    out = np.empty(ends[-1], np.int32)
+    for back, (at, piece) in enumerate(drawn):  # a word's last piece was drawn first
+        out[ends[at + 1] - 1 - back] = piece
+    return out, ends[np.concatenate([[0], np.cumsum(counts)])]
 
 
 def sample_segmentations(
@@ -176,14 +196,14 @@ def sample_segmentations(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Pieces(model_path, sharpness)
+        pieces = vocabulary(model_path, sharpness)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = part["text"].cast(pa.binary()).to_pylist()
-                ids, bounds = sample_pieces(vocabulary, texts, part["seed"].to_numpy())
-                pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([part["id"], pieces], ["id", "pieces"])
+                ids, bounds = sample_pieces(pieces, texts, part["seed"].to_numpy())
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["id"], lists], ["id", "pieces"])
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.lit(seed), id_col).alias("seed"))
@@ -196,8 +216,9 @@ def decode_pieces(rows: DataFrame, model_path: str, pieces_col: str = "pieces",
     A null list gives a null text."""
 
     @F.pandas_udf("string")
-    def decode(column):
-        spelt = Pieces(model_path, 1.0).bytes
-        return column.map(lambda ids: None if ids is None else b"".join([spelt[i] for i in ids])[1:].decode())
+    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        spelt = piece_bytes(load_vocabulary(model_path))  # once for all batches of a task
+        for column in columns:
+            yield column.map(lambda ids: None if ids is None else b"".join([spelt[i] for i in ids])[1:].decode())
 
     return rows.withColumn(text_col, decode(F.col(pieces_col)))
