@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import os
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ GROUP_DOCS = 4_096
 GROUP_TOKENS = 8_000_000  # a group closes earlier when its documents are long
 WORDS_REMEMBERED = 800_000
 TEXTS_AT_ONCE = 256
+MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # an apostrophe can belong to a word
 
 PACKED = (
     "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -77,41 +77,53 @@ class WordTokens:
     """Token ids of texts, with the ids of recent words remembered.
 
     The tokenizer drops white space, so no token crosses a space or a line
-    feed and a text's ids are those of its parts in a row."""
+    feed and a text's ids are those of its parts in a row.  It marks the tokens
+    that end a run of letters or of marks, so plain words are encoded
+    many at a time and cut apart at those tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
     @staticmethod
-    def _plain(word: str) -> tuple[str, ...]:
-        """Parts with the same ids: the tokenizer ignores case, and cuts between
-        a letter and the mark after it."""
-        if not word.isascii():
-            return (word,)
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
-            return word[:-1].lower(), word[-1]
-        return (word.lower(),)
+    def _runs(word: str) -> int:
+        """How many runs a plain word has: 1 for letters, 2 for letters with
+        marks behind, and 0 if it is none of these."""
+        letters = word.rstrip(MARKS)
+        return (1 + (len(letters) < len(word))) * letters.lower().isalpha()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of plain words."""
+        joined = b"".join(self._encode([" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]))
+        ends = 4 * (1 + np.flatnonzero(self.ends_run[np.frombuffer(joined, "<u4")]))
+        runs = np.cumsum([self._runs(word) for word in words])
+        if len(words) and len(ends) == runs[-1]:
+            cuts = ends[runs - 1].tolist()
+            self.known.update(zip(words, [joined[a:b] for a, b in zip([0, *cuts], cuts)]))
+        else:  # a vocabulary that marks no ends
+            self.known.update(zip(words, self._encode(words)))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        new = [word for word in set().union(*words) if word not in self.known]
-        plain = {word: self._plain(word) for word in new}
-        todo = list({part for parts in plain.values() for part in parts if part not in self.known})
-        for at in range(0, len(todo), 10_000):
-            part = todo[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids = found.ids
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        for word, parts in plain.items():
-            self.known[word] = b"".join([self.known[part] for part in parts])
-        return [b"".join([self.known[word] for word in own]) for own in words]
+        new = set().union(*words).difference(self.known)
+        plain = [word for word in new if self._runs(word)]
+        other = list(new.difference(plain))
+        self._learn(plain)
+        self.known.update(zip(other, self._encode(other)))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 @functools.cache
