@@ -18,9 +18,9 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,17 +158,18 @@ class Lattices:
 def sample_pieces(pieces: Pieces, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of one sampled cut of every text, and the bounds of each text's ids."""
     words = [_WORD.findall(b" " + text) if text else [] for text in texts]
-    number = {word: i for i, word in enumerate({w: None for own in words for w in own})}
+    number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
     if not number:
         return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
     lattices = Lattices(pieces, list(number))
     counts = np.array([len(own) for own in words])
-    which = np.array([number[w] for own in words for w in own], np.int64)
+    which = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
     nodes = lattices.first_node[which]
     left = np.array([len(w) for w in number], np.int64)[which]
     place = np.arange(len(nodes)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = mix(np.repeat(seeds.view(np.uint64), counts) + mix(place.astype(np.uint64)))
-    at, drawn, per_word = np.arange(len(nodes)), [], np.zeros(len(nodes), np.int64)
+    # equal words side by side: the search below is fastest for rising values
+    at, drawn, per_word = np.argsort(which, kind="stable"), [], np.zeros(len(nodes), np.int64)
     while len(at):
         chance = (mix(seed[at] + left[at].astype(np.uint64)) >> np.uint64(24)) / float(1 << 40)
         arc = np.searchsorted(lattices.keys, nodes[at] + left[at] + chance, side="right")
@@ -211,14 +212,27 @@ def sample_segmentations(
     return rows.mapInArrow(cut, f"id {kind}, pieces array<int>").withColumnRenamed("id", id_col)
 
 
+def _spell(spelt: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """What each list of pieces spells, without the blank before the first word."""
+    counts = lists.value_lengths()
+    joined = spelt.take(lists.flatten())
+    _, offsets, data = joined.buffers()
+    ends = np.cumsum(np.append(0, counts.fill_null(0).to_numpy()))
+    bounds = np.frombuffer(offsets, np.int64, len(joined) + 1)[ends].tolist() if len(joined) else [0] * len(ends)
+    data = data.to_pybytes() if data else b""
+    texts = [data[a + 1 : b] for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.array(texts, pa.binary(), mask=counts.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
+
+
 def decode_pieces(rows: DataFrame, model_path: str, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """``rows`` with the text that their pieces spell, exactly as it was encoded.
     A null list gives a null text."""
 
-    @F.pandas_udf("string")
-    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spelt = piece_bytes(load_vocabulary(model_path))  # once for all batches of a task
+    @F.arrow_udf("string")
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelt = pa.array(piece_bytes(load_vocabulary(model_path)), pa.large_binary())  # once for all batches of a task
         for column in columns:
-            yield column.map(lambda ids: None if ids is None else b"".join([spelt[i] for i in ids])[1:].decode())
+            parts = [column.slice(at, TEXTS_AT_ONCE) for at in range(0, len(column), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays([_spell(spelt, part) for part in parts] or [pa.array([], pa.string())])
 
     return rows.withColumn(text_col, decode(F.col(pieces_col)))
