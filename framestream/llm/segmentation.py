@@ -22,12 +22,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framestream.llm.text_arrays import mix
 
-TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 800_000
+LISTS_AT_ONCE = 500
 _WORD = re.compile(rb" *[^ \n]+| +|\n")  # no piece holds a line feed
 
 
@@ -199,8 +201,11 @@ def sample_segmentations(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model_path, sharpness)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            # portions of about equal size, as memory for the lattices grows with the text
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+            starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BYTES_AT_ONCE, prepend=-1))
+            for at, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
+                part = batch.slice(at, end - at)
                 texts = part["text"].cast(pa.binary()).to_pylist()
                 ids, bounds = sample_pieces(pieces, texts, part["seed"].to_numpy())
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
@@ -232,7 +237,7 @@ def decode_pieces(rows: DataFrame, model_path: str, pieces_col: str = "pieces",
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelt = pa.array(piece_bytes(load_vocabulary(model_path)), pa.large_binary())  # once for all batches of a task
         for column in columns:
-            parts = [column.slice(at, TEXTS_AT_ONCE) for at in range(0, len(column), TEXTS_AT_ONCE)]
+            parts = [column.slice(at, LISTS_AT_ONCE) for at in range(0, len(column), LISTS_AT_ONCE)]
             yield pa.concat_arrays([_spell(spelt, part) for part in parts] or [pa.array([], pa.string())])
 
     return rows.withColumn(text_col, decode(F.col(pieces_col)))
