@@ -1,9 +1,9 @@
 """A frame archive keyed by frame identity that replays can never grow.
 
 ``merge_into_archive`` inserts new identities and updates existing ones.  The
-archive is a Parquet folder partitioned by a hash bucket of the identity; a
-merge reads only the buckets its batch touches, reduces old and new rows per
-identity, and overwrites just those buckets.  The reduction keeps the
+archive is a Parquet folder partitioned by the hour of capture, which is part
+of the identity; a merge reads only the hours its batch touches, reduces old and
+new rows per identity, and overwrites just those hours.  The reduction keeps the
 earliest arrival (smallest broker_time, partition, offset) and ORs the face
 flag; both are commutative and idempotent, so merging a batch twice changes
 nothing and the final archive does not depend on how the input was split.
@@ -29,7 +29,7 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("first_broker_time", T.TimestampNTZType()),
         T.StructField("first_kafka_partition", T.IntegerType()),
         T.StructField("first_kafka_offset", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("capture_hour", T.StringType()),
     ]
 )
 
@@ -45,17 +45,13 @@ ARCHIVE_COLUMNS = [
 ]
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(*S.FRAME_IDENTITY), F.lit(n_buckets)).cast("int")
-
-
 def _reduce(rows: DataFrame) -> DataFrame:
     """One row per identity: the earliest arrival's fields, face ORed.
 
     Rows carry pixels, so this is a window over the identity (one shuffle,
     one sort) rather than an aggregate of structs, which would sort every row
     twice."""
-    key = [*S.FRAME_IDENTITY, "bucket"]
+    key = [*S.FRAME_IDENTITY, "capture_hour"]
     arrival = ["first_broker_time", "first_kafka_partition", "first_kafka_offset"]
     ordered = Window.partitionBy(*key).orderBy(*arrival)
     whole = Window.partitionBy(*key)
@@ -70,7 +66,7 @@ def _reduce(rows: DataFrame) -> DataFrame:
             F.col("_face").cast("int").alias("face"),
             "payload",
             *arrival,
-            "bucket",
+            "capture_hour",
         )
     )
 
@@ -86,7 +82,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def merge_into_archive(spark: SparkSession, frames: DataFrame, path: str, n_buckets: int = 64) -> None:
+def merge_into_archive(spark: SparkSession, frames: DataFrame, path: str) -> None:
     """Merge valid frames (with their record position and broker_time) into
     the archive at ``path``, creating it on first use."""
     incoming = frames.select(
@@ -98,22 +94,22 @@ def merge_into_archive(spark: SparkSession, frames: DataFrame, path: str, n_buck
         F.col("broker_time").alias("first_broker_time"),
         F.col("kafka_partition").alias("first_kafka_partition"),
         F.col("kafka_offset").alias("first_kafka_offset"),
-        _bucket(n_buckets).alias("bucket"),
+        F.date_format("event_time", "yyyy-MM-dd-HH").alias("capture_hour"),
     )
     incoming = _reduce(incoming).checkpoint()
-    # the touched buckets are bounded by n_buckets, so this list stays small
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    # one short string per hour of capture: 9,000 for a year
+    touched = [r[0] for r in incoming.select("capture_hour").distinct().collect()]
     if not touched:
         return
     combined = incoming
     if _exists(spark, path):
-        existing = read_archive(spark, path).where(F.col("bucket").isin(touched))
+        existing = read_archive(spark, path).where(F.col("capture_hour").isin(touched))
         # the result replaces the files it was read from, so cut the lineage first
         combined = _reduce(existing.unionByName(incoming)).checkpoint()
     (
         combined.select(*[f.name for f in ARCHIVE_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("capture_hour")
         .parquet(path)
     )

@@ -13,15 +13,16 @@ neither loses nor repeats records in the folder outputs.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from framestream import schemas as S
 from framestream.functions import detect as detect_fn
 from framestream.operators import detection, frames, images
 from framestream.sources import sinks
 from framestream.streaming import counts
-from framestream.streaming.common import versioned_write
+from framestream.streaming.common import distinct_stream_records, versioned_write
 
 PROCESSED_COLUMNS = [
     *S.RECORD_KEY,
@@ -84,3 +85,53 @@ def batch_writer(
             batch.unpersist()
 
     return write
+
+
+def start_live(
+    messages: DataFrame,
+    root: str,
+    cascade: detect_fn.Cascade,
+    every: str = "2 seconds",
+    distinct: bool = True,
+    publish: dict | None = None,
+    encoding: str = "raw",
+    publish_encoding: str = "raw",
+) -> StreamingQuery:
+    """Process records as they arrive, in a batch ``every`` interval, until
+    the returned query is stopped.
+
+    ``messages`` is any stream of :func:`framestream.sources.messages.read_messages`.
+    A topic tracks its own offsets, so pass ``distinct=False`` for one; a folder
+    of archived records may hold copies, which ``distinct`` drops.  Starting
+    again with the same ``root`` goes on where the job stopped, and repeats in
+    full a batch that was cut off.
+    """
+    if distinct:
+        messages = distinct_stream_records(messages)
+    records = frames.parse_frames(messages, keep_raw=True, encoding=encoding)
+    return (
+        records.writeStream.foreachBatch(batch_writer(f"{root}/sinks", cascade, publish, encoding=publish_encoding))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
+def account_for_records(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the records that a job with this ``root`` has processed:
+    per topic partition, how many were published and how many set aside, the
+    offsets they span, and how many published frames have a face."""
+    position = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
+    published = spark.read.schema(f"{position}, face INT").parquet(f"{root}/sinks/frames")
+    quarantined = spark.read.schema(position).parquet(f"{root}/sinks/quarantine")
+    outcomes = published.select(*S.RECORD_KEY, "face", F.lit(True).alias("valid")).union(
+        quarantined.select(*S.RECORD_KEY, F.lit(None).cast("int"), F.lit(False))
+    )
+    return outcomes.groupBy("topic", "kafka_partition").agg(
+        F.count("*").alias("records"),
+        F.count_if("valid").alias("published"),
+        F.count_if(~F.col("valid")).alias("quarantined"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+        F.count_if(F.col("face") == 1).alias("face_frames"),
+    )

@@ -290,6 +290,24 @@ def test_upsert_archive_is_idempotent_and_order_free(spark, tables_dir, scratch_
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
 
 
+def test_archive_merge_rewrites_only_the_hours_it_touches(spark, tables_dir, scratch_dir):
+    from framestream.operators import archive
+
+    def files():
+        return {
+            os.path.join(folder, name) for folder, _, names in os.walk(scratch_dir) for name in names if name.endswith(".parquet")
+        }
+
+    v = batch.valid(spark, tables_dir)
+    archive.merge_into_archive(spark, v, scratch_dir)
+    before = files()
+    hour = v.select(F.date_format(F.min("event_time"), "yyyy-MM-dd-HH")).first()[0]
+    archive.merge_into_archive(spark, v.where(F.date_format("event_time", "yyyy-MM-dd-HH") == hour), scratch_dir)
+    changed = before ^ files()
+    assert changed and all(f"capture_hour={hour}" in path for path in changed)
+    assert len(before - changed) > 0
+
+
 def test_jpeg_round_trip_is_close(spark, tables_dir, valid_frames):
     rows = images.encode_frames_jpeg(spark, tables_dir).collect()
     assert len(rows) == len(valid_frames)

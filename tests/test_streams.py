@@ -129,6 +129,34 @@ def test_processor_publishes_every_valid_frame_once(spark, split_dir, scratch_di
     assert totals == faces
 
 
+def test_live_job_takes_up_files_that_arrive_and_resumes(spark, split_dir, scratch_dir):
+    from framestream.operators import detection
+    from framestream.sources import messages, tables
+    from framestream.streaming import processor
+
+    source, topic = os.path.join(split_dir, "frame_messages.parquet"), os.path.join(scratch_dir, "topic")
+    os.makedirs(topic)
+    files = sorted(os.listdir(source))
+    cascade = detection.load_cascade(tables.read_cascade_nodes(spark, split_dir), "cascade-a")
+    shutil.copy(os.path.join(source, files[0]), topic)
+    for new in (files[1:3], files[3:]):  # the second job goes on where the first stopped
+        job = processor.start_live(messages.read_messages(spark, topic, streaming=True), scratch_dir, cascade)
+        try:
+            job.processAllAvailable()
+            for name in new:
+                shutil.copy(os.path.join(source, name), os.path.join(scratch_dir, name))
+                os.rename(os.path.join(scratch_dir, name), os.path.join(topic, name))
+            job.processAllAvailable()
+            assert job.isActive
+        finally:
+            job.stop()
+    sql = reference_sql._PARSED + "SELECT topic, kafka_partition, kafka_offset, face FROM valid"
+    _, valid = run_sql(sql, split_dir)
+    accounted = processor.account_for_records(spark, scratch_dir).collect()
+    assert {(r["topic"], r["kafka_partition"]): r["published"] for r in accounted} == Counter(v[:2] for v in valid)
+    assert all(r["records"] == r["published"] + r["quarantined"] for r in accounted)
+
+
 def test_processor_reads_and_publishes_jpeg(spark, tables_dir, scratch_dir):
     from framestream.plans import batch
     from framestream.sources import sinks
