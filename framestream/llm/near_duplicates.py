@@ -1,13 +1,13 @@
 """Groups of near-duplicate texts by a multi-index Hamming join of MinHash signatures.
 
-A text is its set of distinct five-word shingles.  Its signature holds 70
+A text is its set of distinct five-word shingles.  Its signature holds 72
 MinHash values of 16 bits; two signatures' distance is the number of values in
-which they differ.  Texts with a similarity of at least 0.75 differ in more
-than 27 values about once in 300 times at 0.75 itself and hardly ever above.
+which they differ.  Texts with a similarity of 0.75 differ in more than 35
+values about 4 times in a million, and more similar ones more rarely still.
 
-The join finds *every* pair within that distance: 27 differences over 14
+The join finds *every* pair within that distance: 35 differences over 18
 chunks leave a chunk with one at most (pigeonhole), so each chunk is looked up
-under the five keys that leave out one of its five values.  Colliding texts are
+under the four keys that leave out one of its four values.  Colliding texts are
 compared by signature, which gives loose groups; inside a loose group the full
 shingle sets are compared exactly.
 
@@ -31,8 +31,8 @@ from framestream.llm.text_arrays import lower_ascii, mix, text_bytes, word_bound
 from framestream.sources.storage import materialize
 
 SHINGLE_WORDS = 5
-CHUNKS, CHUNK_VALUES = 14, 5
-MAX_DISTANCE = 2 * CHUNKS - 1  # one error in every chunk would make 14, two would make 28
+CHUNKS, CHUNK_VALUES = 18, 4
+MAX_DISTANCE = 2 * CHUNKS - 1  # one error in every chunk would make 18, two would make 36
 BUCKET_BLOCK = 2_000  # signatures of one bucket in a block
 SHINGLE_BLOCK = 200_000  # shingles of one loose group in a block
 

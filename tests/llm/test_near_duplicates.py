@@ -38,6 +38,17 @@ def test_groups_equal_brute_force(spark):
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in rows)
 
 
+def test_pairs_at_the_threshold_are_hardly_ever_missed(spark):
+    """Three shingles of four are a similarity of exactly 0.75.  A signature
+    misses about 4 such pairs in a million, so more than 2 of 3000 show a fault."""
+    texts = []
+    for pair in range(3000):
+        words = [f"w{pair}x{i}" for i in range(8)]
+        texts += [(2 * pair, " ".join(words[:7])), (2 * pair + 1, " ".join(words))]
+    groups = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert groups.where("component_id != doc_id - doc_id % 2").count() <= 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
