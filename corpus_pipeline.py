@@ -18,31 +18,46 @@ from framestream.sources.storage import new_location
 from framestream.sources.tables import table_path
 
 
+ROW = "_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents in a written table, each row with a key of its own: a
+    ``doc_id`` may be null or repeated, so verdicts are joined back by this key."""
+    path = new_location(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    scores = quality_model.score_quality(docs, queries.quality_model_of(spark, docs, sf_dir))
-    good = scores.where(F.col("score") >= queries.HIGH_QUALITY).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    rows = _with_row_keys(spark, docs)
+    scores = quality_model.score_quality(rows, queries.quality_model_of(spark, rows, sf_dir), ROW)
+    return rows.join(scores.where(F.col("score") >= queries.HIGH_QUALITY), ROW, "left_semi").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the model knows."""
-    found = language_id.identify_language(docs, queries.language_model(docs))
-    known = found.where("lang_pred != 'und'").select("doc_id")
-    return docs.join(known, "doc_id", "left_semi").select(docs.columns)
+    rows = _with_row_keys(spark, docs)
+    found = language_id.identify_language(rows, queries.language_model(rows), ROW)
+    return rows.join(found.where("lang_pred != 'und'"), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near duplicates, that with the smallest id."""
+    rows = _with_row_keys(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(rows, ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials and key-like strings in the texts; no document goes."""
-    found = secret_scan.find_secrets(docs).where(F.size("spans") > 0).select("doc_id", "spans")
+    rows = _with_row_keys(spark, docs)
+    found = secret_scan.find_secrets(rows, ROW).where(F.size("spans") > 0).select(ROW, "spans")
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
-    masked_docs = docs.join(found, "doc_id", "left").withColumn("text", masked)
+    masked_docs = rows.join(found, ROW, "left").withColumn("text", masked)
     return masked_docs.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
