@@ -127,6 +127,7 @@ def _candidate(found: Column) -> Column:
         (found["start"] + F.length(text)).cast("long").alias("end"),
         p.alias("p"),
         F.concat_ws("/", encoding, band.cast("string")).alias("class"),
+        F.xxhash64(text).alias("string"),
     )
 
 
@@ -136,7 +137,7 @@ def _thresholds(candidates: DataFrame, false_share: float) -> dict[str, float]:
     Above one half nearly all strings are random, so twice their number
     estimates how many random ones there are in all."""
     bins = (
-        candidates.distinct()  # a string that many texts repeat counts once
+        candidates.distinct()  # a string that many texts repeat counts once, different strings of equal p each
         .groupBy("class", F.least(F.floor(F.col("p") * P_BINS), F.lit(P_BINS - 1)).alias("bin"))
         .agg(F.count("*").alias("n"))
     )
@@ -182,7 +183,7 @@ def find_secrets(
         ),
     )
     searched = materialize(rows.select("id", named(F.col("known")).alias("known"), F.transform(free, _candidate).alias("more")))
-    limits = _thresholds(searched.select(F.explode("more").alias("s")).select("s.class", "s.p", (F.col("s.end") - F.col("s.start")).alias("n")), false_share)
+    limits = _thresholds(searched.select(F.explode("more").alias("s")).select("s.class", "s.p", "s.string"), false_share)
     if limits:
         limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
         random = F.filter("more", lambda s: s["p"] >= F.coalesce(limit[s["class"]], F.lit(2.0)))
