@@ -4,8 +4,8 @@ Known forms are found by pattern.  Further strings are judged by a battery of
 randomness tests.  Each long run of letters and digits gets the smallest usual
 encoding that holds it (hexadecimal, base 32, base 36 or base 64), and is
 tested for what a random key would show in it: evenly used characters
-(chi-squared), as many runs above and below the middle as chance gives, and no
-correlation between neighbours.
+(chi-squared), as many digits and as many runs above and below the middle as
+chance gives, and no correlation between neighbours.
 
 Random strings have evenly spread p-values while file names, codes and words
 pile up near 0.  For every encoding and length the surplus near 0 tells how many
@@ -32,7 +32,7 @@ KNOWN = {
 }
 RANDOM = "random"
 RANK = [*KNOWN, RANDOM]
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"  # also right after "=", as in KEY=value
 
 #: encoding -> (characters in order, pattern of strings that it holds)
 ENCODINGS = {
@@ -98,6 +98,8 @@ def _random_p(text: Column, encoding: str) -> Column:
     n = F.length(text).cast("double")
     squares = sum((F.power(n - F.length(F.replace(text, F.lit(c), F.lit(""))), 2) for c in letters), F.lit(0.0))
     uniform = (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+    share = sum(c.isdigit() for c in letters) / size  # long words and names have no digits
+    digits = (n - F.length(F.translate(text, "0123456789", "")) - n * share) / F.sqrt(n * share * (1 - share))
     low = letters[: size // 2].replace("+", r"\+")
     runs = F.length(F.regexp_replace(F.regexp_replace(text, f"[{low}]+", "\x01"), "[^\x01]+", "\x02"))
     turns = (runs - 1 - (n - 1) / 2) / F.sqrt((n - 1) / 4)
@@ -109,8 +111,8 @@ def _random_p(text: Column, encoding: str) -> Column:
         ),
     )
     serial = together / ((size * size - 1) / 12) / F.sqrt(n - 1)
-    # three tests, so the smallest p-value counts three times
-    return F.least(F.lit(1.0), 3 * F.least(_two_sided(uniform), _two_sided(turns), _two_sided(serial)))
+    # four tests, so the smallest p-value counts four times
+    return F.least(F.lit(1.0), 4 * F.least(*map(_two_sided, (uniform, digits, turns, serial))))
 
 
 def _candidate(found: Column) -> Column:
