@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framestream.llm import (
-    exact_search, language_id, licences, near_duplicates, packing, quality_model, quality_rules, secret_scan,
-    segmentation, zip_archives,
+    exact_search, language_id, licences, near_duplicates, packing, phrases, quality_model, quality_rules, secret_scan,
+    segmentation, token_counts, zip_archives,
 )
 from framestream.sources.storage import new_location
 from framestream.sources.tables import table_path
 
 HIGH_QUALITY = 0.3
+TOKEN_LIMIT = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +114,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs, model = _table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
     cut = segmentation.sample_segmentations(docs, model)
     return segmentation.decode_pieces(cut, model).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest collocations among phrases that occur 100 times or more."""
+    return phrases.collocations(_table(spark, folder, "documents"))
