@@ -1,15 +1,17 @@
 """Collocations: phrases whose words stand together far more often than chance has it.
 
-Frequent phrases are mined in two scans.  In the first every shard of
-the texts is mined completely, with the support lowered in proportion to the
-shard's share of its language: a phrase that reaches the whole support must
-reach the lowered one somewhere.  Sums over the shards that report a phrase, plus
-what the others can still hide, drop most of the rest.  In the second scan every
-remaining phrase is counted everywhere, so counts are exact.
-
-Remaining phrases are known to the second scan through a Bloom filter of bounded
+Frequent phrases are mined shard by shard.  Every shard of the texts is mined
+completely, with the support lowered in proportion to the shard's share of its
+language: a phrase that reaches the whole support must reach the lowered one
+somewhere.  Sums over the shards that report a phrase, plus what the others can
+still hide, drop most of the rest.  This happens for words first, then for pairs,
+then for longer phrases, so that shards report a phrase only where all its
+shorter parts may be frequent in the whole language.  A last scan counts every
+remaining phrase everywhere, so counts are exact.
+
+Remaining phrases are known to later scans through Bloom filters of bounded
 size.  A phrase that passes by mistake is counted as exactly as the others and
-then lacks the support, so the filter's size changes the work, never the result.
+then lacks the support, so a filter's size changes the work, never the result.
 
 Inside a shard a phrase is a pair of numbers, its first words' and its last
 word's, so phrases are told apart exactly and counted with array operations.
@@ -23,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,9 @@ from framestream.llm.text_arrays import lower_ascii, mix, text_bytes, word_hashe
 from framestream.sources.storage import materialize
 
 MAX_WORDS = 5
-SHARD_BYTES = 16_000_000  # of text that is mined at once
-FILTER_BLOCKS = 1 << 23  # 64 MB at most
+SCANS = ((1,), (2,), (3, 4, 5))  # numbers of words that are mined together
+SHARD_BYTES = 10_000_000  # of text that is mined at once
+FILTER_BLOCKS = 1 << 22  # of each scan: 32 MB at most
 _PLACES = np.random.default_rng(77).integers(1, 1 << 62, MAX_WORDS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -63,36 +67,33 @@ class Shard:
         coded = words.dictionary_encode()
         self.word, self.words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
 
-    def count(self, keep: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple]:
+    def count(self, keep: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray], sizes: int = MAX_WORDS) -> Iterator[tuple]:
         """(words, first places, counts, hashes) of the phrases of each length
-        that ``keep(langs, counts, hashes)`` keeps.  A longer phrase is only looked
-        at where both phrases that are a word shorter were kept."""
-        n = len(self.word)
-        at = np.arange(n)
+        that ``keep(size, langs, counts, hashes)`` keeps.  A longer phrase is only
+        looked at where both phrases that are a word shorter were kept."""
+        n, at = len(self.word), np.arange(len(self.word), dtype=np.int32)
         phrase = self.lang * np.int64(len(self.words)) + self.word
         hashes = self.hash * _PLACES[0]
-        for size in range(1, MAX_WORDS + 1):
-            number, _ = pd.factorize(phrase)
+        for size in range(1, sizes + 1):
+            number = pd.factorize(phrase)[0].astype(np.int32)
             counts = np.bincount(number)
-            first = np.empty(len(counts), np.int64)
-            first[number[::-1]] = np.arange(len(number))[::-1]
+            first = np.empty(len(counts), np.int32)
+            first[number[::-1]] = np.arange(len(number), dtype=np.int32)[::-1]
             langs = self.lang[at[first]]
             mixed = mix(mix(hashes[first] + np.uint64(size)) + langs.astype(np.uint64))
-            kept = keep(langs, counts, mixed)
+            kept = keep(size, langs, counts, mixed)
             yield size, at[first[kept]], counts[kept], mixed[kept]
-            if size == MAX_WORDS:
+            if size == sizes:
                 return
             lives = np.zeros(n + 1, bool)
             lives[at[kept[number]]] = True
-            of = np.zeros(n + 1, np.int64)
-            of[at] = number
-            summed = np.zeros(n + 1, np.uint64)
-            summed[at] = hashes
-            at = np.flatnonzero(lives[:-1] & lives[1:])
-            at = at[at + size < n]
-            at = at[self.piece[at] == self.piece[at + size]]
-            phrase = of[at] * np.int64(len(self.words)) + self.word[at + size]
-            hashes = summed[at] + self.hash[at + size] * _PLACES[size]
+            lives[-size:] = False  # no room for another word
+            follow = np.flatnonzero(lives[:-1] & lives[1:])
+            follow = follow[self.piece[follow] == self.piece[follow + size]].astype(np.int32)
+            old = np.searchsorted(at, follow)
+            at, last = follow, follow + size
+            phrase = number[old] * np.int64(len(self.words)) + self.word[last]
+            hashes = hashes[old] + self.hash[last] * _PLACES[size]
 
     def phrases(self, size: int, at: np.ndarray) -> pa.Array:
         """The phrases of ``size`` words at given places, as text."""
@@ -115,6 +116,11 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _reports(langs: np.ndarray, hashes: pa.Array, counts: np.ndarray, hidden: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(langs, pa.int32()), hashes, pa.array(counts, pa.int64()), pa.array(hidden, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "hash", "n", "hidden"])
+
+
 def _read(shard: pa.Table, numbers: dict[str, int]) -> Shard:
     langs = np.array([numbers[lang] for lang in shard["lang"].to_pylist()], np.int64)
     return Shard(shard["text"].combine_chunks(), langs)
@@ -123,6 +129,7 @@ def _read(shard: pa.Table, numbers: dict[str, int]) -> Shard:
 def frequent_phrases(docs: DataFrame, support: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, size, phrase, n) of all phrases of 1 to 5 words that occur at least
     ``support`` times in a language, and (lang, n) with its number of words."""
+    context = docs.sparkSession.sparkContext
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), text.alias("text"), F.octet_length(text).cast("long").alias("bytes"))
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum("bytes").alias("n")).collect()}  # a row per language
@@ -130,46 +137,56 @@ def frequent_phrases(docs: DataFrame, support: int, text_col: str = "text", lang
     numbers = {lang: i for i, lang in enumerate(names)}
     total = np.array([max(sizes[lang], 1) for lang in names], np.int64)
     # few large shards report less than many small ones
-    rows = rows.coalesce(max(1, int(total.sum()) // SHARD_BYTES)) if names else rows
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _shards(batches):
-            shard, share = _read(table, numbers), np.zeros(len(names), np.int64)
-            np.add.at(share, [numbers[lang] for lang in table["lang"].to_pylist()], table["bytes"].to_numpy())
-            least = np.array([max(1, -(-support * int(own) // int(whole))) for own, whole in zip(share, total)], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(names)), pa.int32()), pa.nulls(len(names), pa.int64()), pa.array(np.bincount(shard.lang, minlength=len(names)), pa.int64()), pa.array(least - 1)],
-                ["lang", "hash", "n", "hidden"],
-            )
-            for _, at, counts, hashes in shard.count(lambda langs, counts, _: counts >= least[langs]):
-                langs = shard.lang[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs), pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64()), pa.array(least[langs] - 1)], ["lang", "hash", "n", "hidden"]
-                )
-
-    mined = materialize(
-        rows.mapInArrow(mine, "lang int, hash long, n long, hidden long").groupBy("lang", "hash").agg(F.sum("n").alias("n"), F.sum("hidden").alias("hidden"))
-    )
-    whole = {r["lang"]: r for r in mined.where("hash IS NULL").collect()}
-    hidden = F.create_map(*[F.lit(x) for lang, r in whole.items() for x in (lang, r["hidden"])]) if whole else F.create_map(F.lit(0), F.lit(0))
-    # shards without a report of a phrase hold at most one less than their support each
-    possible = mined.where(F.col("hash").isNotNull() & (F.col("n") + hidden[F.col("lang")] - F.col("hidden") >= support)).select(F.lit(0).alias("shard"), "hash")
-    n_blocks = {0: max(1, min(blocks_for(possible.count()), FILTER_BLOCKS))}
-    filters = docs.sparkSession.sparkContext.broadcast(join_slices(filter_slices(possible, n_blocks).collect(), n_blocks))
+    rows = rows.coalesce(max(1, int(total.sum()) // SHARD_BYTES))
+    known: dict[int, Broadcast[Filter | None]] = {}
+    words: dict[str, int] = {}
+
+    def may_be_frequent(size: int, hashes: np.ndarray) -> np.ndarray:
+        found = known[size].value
+        return found.may_hold(hashes) if found else np.zeros(len(hashes), bool)
+
+    def mine(scan: tuple[int, ...]) -> Callable:
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _shards(batches):
+                shard, share = _read(table, numbers), np.zeros(len(names), np.int64)
+                np.add.at(share, [numbers[lang] for lang in table["lang"].to_pylist()], table["bytes"].to_numpy())
+                least = np.array([max(1, -(-support * int(own) // int(whole))) for own, whole in zip(share, total)], np.int64)
+                in_all = np.bincount(shard.lang, minlength=len(names))
+                yield _reports(np.arange(len(names)), pa.nulls(len(names), pa.int64()), in_all, least - 1)
+                keep = lambda size, langs, counts, hashes: counts >= least[langs] if size in scan else may_be_frequent(size, hashes)
+                for size, at, counts, hashes in shard.count(keep, scan[-1]):
+                    if size in scan:
+                        langs = shard.lang[at]
+                        yield _reports(langs, pa.array(hashes.view(np.int64)), counts, least[langs] - 1)
+
+        return report
+
+    for scan in SCANS:
+        reports = rows.mapInArrow(mine(scan), "lang int, hash long, n long, hidden long")
+        mined = materialize(reports.groupBy("lang", "hash").agg(F.sum("n").alias("n"), F.sum("hidden").alias("hidden")))
+        whole = mined.where("hash IS NULL").select("lang", F.col("n").alias("words"), F.col("hidden").alias("hidden_in_all"))
+        words = {names[r["lang"]]: r["words"] for r in whole.collect()}
+        # shards that do not report a phrase hold at most one less than their own support
+        possible = (
+            mined.where("hash IS NOT NULL").join(F.broadcast(whole), "lang")
+            .where(F.col("n") + F.col("hidden_in_all") - F.col("hidden") >= support).select(F.lit(0).alias("shard"), "hash")
+        )
+        n_blocks = {0: max(1, min(blocks_for(possible.count()), FILTER_BLOCKS))}
+        found = context.broadcast(join_slices(filter_slices(possible, n_blocks).collect(), n_blocks).get(0))
+        known.update(dict.fromkeys(scan, found))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Filter | None = filters.value.get(0)
-        for table in _shards(batches) if known else ():
+        for table in _shards(batches):
             shard = _read(table, numbers)
-            for size, at, counts, _ in shard.count(lambda langs, counts, hashes: known.may_hold(hashes)):
+            for size, at, counts, _ in shard.count(lambda size, langs, counts, hashes: may_be_frequent(size, hashes)):
+                langs = pa.array(names, pa.string()).take(pa.array(shard.lang[at]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([names[i] for i in shard.lang[at]], pa.string()), pa.array(np.full(len(at), size, np.int32)), shard.phrases(size, at).cast(pa.string()), pa.array(counts, pa.int64())],
+                    [langs, pa.array(np.full(len(at), size, np.int32)), shard.phrases(size, at).cast(pa.string()), pa.array(counts, pa.int64())],
                     ["lang", "size", "phrase", "n"],
                 )
 
     counted = rows.mapInArrow(count, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    words = docs.sparkSession.createDataFrame([(names[lang], r["n"]) for lang, r in whole.items()], "lang string, n long")
-    return materialize(counted.where(F.col("n") >= support)), words
+    return materialize(counted.where(F.col("n") >= support)), docs.sparkSession.createDataFrame(list(words.items()), "lang string, n long")
 
 
 def collocations(
