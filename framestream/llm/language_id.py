@@ -6,9 +6,8 @@ language.  A document's probabilities are the mean over its positions, so a
 text of any length is judged whole.  Texts are read in windows of 64 bytes,
 many windows at a time.
 
-The network is trained in NumPy by backpropagation through time on one window
-from each of a bounded number of labelled documents, about as many for every
-language; the rest of the work runs in Arrow batches on the executors.
+The network is trained in NumPy by backpropagation through time on the windows
+of a bounded number of labelled documents, about as many for every language; the rest of the work runs in Arrow batches on the executors.
 """
 
 from __future__ import annotations
@@ -17,14 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framestream.llm.text_arrays import text_bytes
 
 WINDOW = 64
 HIDDEN = 4
-TRAINING_DOCS = 6_000
+TRAINING_DOCS = 2_000
 STEPS, BATCH = 260, 192
 WINDOWS_AT_ONCE = 2_048
 
@@ -156,81 +155,72 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_language_model(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = TRAINING_DOCS
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_docs: int = TRAINING_DOCS
 ) -> tuple[list[str], ByteGru | None]:
-    """Languages and the trained network, from at most ``max_docs`` labelled texts.
+    """Languages and the trained network, from all windows of at most
+    ``max_docs`` labelled texts.
 
-    Rows are drawn by a hash of the text, weighted so that every language
-    gives about as many; each gives a window that starts at random.  Rows
-    without text or language are left out; without any row there is no model.
+    Rows are drawn by a hash of the id before any text leaves the scan, about as
+    many for every language.  Rows without id, text or language are left out;
+    without any row there is no model.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0)).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
-    )
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.octet_length(text_col) > 0))
+    rows = usable.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return [], None
     languages = sorted(counts)
     weight = F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(counts[lang]))])[F.col("lang")]
-    draw = (F.pmod(F.xxhash64(F.lit("draw"), "text"), F.lit(1 << 30)) + 1) / float(1 << 30)
-    start = F.pmod(F.xxhash64(F.lit("start"), "text"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    sample = (
-        rows.select("lang", F.expr("text").substr(start.cast("int"), F.lit(WINDOW)).alias("piece"), (-F.log(draw) * weight).alias("turn"))
-        .orderBy("turn", "piece").limit(max_docs).toArrow()
-    )
-    windows, owner = byte_windows(sample["piece"].combine_chunks())
-    first = np.flatnonzero(np.diff(owner, prepend=-1))  # letters of two bytes can make a second window
-    labels = np.searchsorted(languages, sample["lang"].to_pylist())[owner[first]]
-    return languages, ByteGru(len(languages)).fit(windows[first], labels)
-
-
-def _labeller(model: ByteGru, languages: list[str]):
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    draw = (F.pmod(F.xxhash64(F.lit("draw"), "id"), F.lit(1 << 30)) + 1) / float(1 << 30)
+    drawn = rows.select("id", (-F.log(draw) * weight).alias("turn")).orderBy("turn", "id").limit(max_docs).dropDuplicates(["id"])
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                windows, owner = byte_windows(part["text"])
-                total = np.zeros((part.num_rows, len(languages)))
-                for i in range(0, len(windows), WINDOWS_AT_ONCE):
-                    found = model.probabilities(windows[i : i + WINDOWS_AT_ONCE])
-                    # padding of a last window counts as blank text
-                    for c in range(len(languages)):
-                        total[:, c] += np.bincount(
-                            owner[i : i + WINDOWS_AT_ONCE], found[c].sum(axis=0), minlength=part.num_rows
-                        )
-                share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part["id"],
-                        pa.array([languages[i] for i in share.argmax(axis=1)], pa.string()),
-                        pa.array(share.max(axis=1)),
-                        part["has_letter"],
-                    ],
-                    ["id", "lang_pred", "score", "has_letter"],
-                )
-
-    return label
+            windows, owner = byte_windows(batch["text"])
+            flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(WINDOW), len(windows), [None, pa.py_buffer(windows.tobytes())])
+            own = batch.select(["turn", "lang"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*own.columns, flat.cast(pa.binary())], ["turn", "lang", "bytes"])
+
+    # an id that many rows repeat gives no more than its share of rows
+    texts = rows.join(F.broadcast(drawn.select("id")), "id").select(F.xxhash64("id", "text").alias("turn"), "lang", "text").limit(max_docs)
+    sample = texts.mapInArrow(windows_of, "turn long, lang string, bytes binary").toArrow().sort_by([("turn", "ascending"), ("bytes", "ascending")])
+    windows = np.frombuffer(b"".join(sample["bytes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
+    return languages, ByteGru(len(languages)).fit(windows, np.searchsorted(languages, sample["lang"].to_pylist()))
+
+
+def language_of(text: Column, model: tuple[list[str], ByteGru | None]) -> Column:
+    """A text's most probable language and its probability over the whole text,
+    as a struct (lang_pred, score).  A text that is null or has no letter gets
+    ``und`` with score 0, as does every text when the model has seen no language."""
+    languages, network = model
+    none = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    if network is None:
+        return none
+
+    @F.arrow_udf("lang_pred string, score double")
+    def label(texts: pa.Array) -> pa.Array:
+        best, shares = [], []
+        for at in range(0, len(texts), 500):
+            part = texts.slice(at, 500)
+            windows, owner = byte_windows(part)
+            total = np.zeros((len(part), len(languages)))
+            for i in range(0, len(windows), WINDOWS_AT_ONCE):
+                found = network.probabilities(windows[i : i + WINDOWS_AT_ONCE])
+                # padding of a last window counts as blank text
+                for c in range(len(languages)):
+                    total[:, c] += np.bincount(owner[i : i + WINDOWS_AT_ONCE], found[c].sum(axis=0), minlength=len(part))
+            share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
+            best += [languages[i] for i in share.argmax(axis=1)]
+            shares += share.max(axis=1).tolist()
+        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(shares, pa.float64())], ["lang_pred", "score"])
+
+    text = text.cast("string")
+    return F.when(text.rlike(r"\p{L}"), label(text)).otherwise(none)
 
 
 def identify_language(
     docs: DataFrame, model: tuple[list[str], ByteGru | None], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, lang_pred, score) for every row: the most probable language and its
-    probability over the whole text.
-
-    A text that is null or has no letter gets ``und`` with score 0, as does
-    every text when the model has seen no language.  Null ids stay null,
-    repeated rows are labelled each, and other columns are ignored.
-    """
-    languages, network = model
-    text = F.col(text_col).cast("string")
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    if network is None:
-        return rows.select(F.col("id").alias(id_col), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(_labeller(network, languages), f"id {kind}, lang_pred string, score double, has_letter boolean")
-    return found.select(
-        F.col("id").alias(id_col),
-        F.when(F.col("has_letter"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
-        F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
-    )
+    """(id, lang_pred, score) for every row, as ``language_of`` gives them.  Null
+    ids stay null, repeated rows are labelled each, and other columns are ignored."""
+    return docs.select(id_col, language_of(F.col(text_col), model).alias("found")).select(id_col, "found.lang_pred", "found.score")

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framestream.llm.text_arrays import lower_ascii, text_bytes, word_bounds, word_hashes
@@ -138,14 +138,17 @@ class FactorisationMachine:
 
 
 def train_quality_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_docs: int = TRAINING_DOCS
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_docs: int = TRAINING_DOCS
 ) -> FactorisationMachine:
-    """Fit on at most ``max_docs`` texts labelled 0 or 1, drawn by a hash of the
-    text.  Rows without a label are left out, null texts count as empty; with
-    no row at all the model gives every text one half."""
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label")
-    )
+    """Fit on the texts of at most ``max_docs`` ids that ``labels`` marks 0 or 1.
+
+    Ids are drawn by their hash before any text is read, so only drawn texts
+    leave the scan.  Rows without an id or a label are left out, null texts count
+    as empty; with no row at all the model gives every text one half."""
+    marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    known = marked.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    drawn = known.orderBy(F.xxhash64("id"), "id").limit(max_docs)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +157,13 @@ def train_quality_model(
                 f, v, bounds = text_features(part["text"])
                 cut = pa.array(bounds, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part["label"], pa.ListArray.from_arrays(cut, pa.array(f, pa.int32())), pa.ListArray.from_arrays(cut, pa.array(v))],
-                    ["label", "features", "values"],
+                    [part["turn"], part["label"], pa.ListArray.from_arrays(cut, pa.array(f, pa.int32())), pa.ListArray.from_arrays(cut, pa.array(v))],
+                    ["turn", "label", "features", "values"],
                 )
 
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(max_docs)
-    sample = drawn.mapInArrow(features, "label double, features array<int>, values array<float>").toArrow()
+    found = texts.join(F.broadcast(drawn), "id").select(F.xxhash64("id", "text").alias("turn"), "label", "text")
+    # an id that many rows repeat gives no more than its share of rows
+    sample = found.mapInArrow(features, "turn long, label double, features array<int>, values array<float>").limit(max_docs).toArrow().sort_by("turn")
     model = FactorisationMachine()
     if not sample.num_rows:
         return model
@@ -169,22 +173,21 @@ def train_quality_model(
     )
 
 
+def quality_score(text: Column, model: FactorisationMachine) -> Column:
+    """The probability that a text is good.  Null and empty texts are scored by
+    their structure alone."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = (model.margins(*text_features(texts.slice(at, TEXTS_AT_ONCE)))[0] for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return pa.array(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *parts]))))
+
+    return score(text.cast("string"))
+
+
 def score_quality(
     docs: DataFrame, model: FactorisationMachine, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, score) for every row: the probability that its text is good.
-
-    Null and empty texts are scored by their structure alone.  Null ids stay
+    """(id, score) for every row, as ``quality_score`` gives it.  Null ids stay
     null, repeated rows are scored each, and other columns are ignored."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                margin, _ = model.margins(*text_features(part["text"]))
-                found = 1 / (1 + np.exp(-margin.astype(np.float64)))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(found)], ["id", "score"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
-    return found.withColumnRenamed("id", id_col)
+    return docs.select(id_col, quality_score(F.col(text_col), model).alias("score"))

@@ -97,7 +97,7 @@ def document_rule_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model_of(spark: SparkSession, docs: DataFrame, folder: str) -> quality_model.FactorisationMachine:
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out(5, 0))
-    return quality_model.train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality_model.train_quality_model(docs, labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

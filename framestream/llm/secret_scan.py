@@ -8,10 +8,12 @@ tested for what a random key would show in it: evenly used characters
 chance gives, and no correlation between neighbours.
 
 Random strings have evenly spread p-values while file names, codes and words
-pile up near 0.  For every encoding and length the surplus near 0 tells how many
-strings above a threshold are not random, and the threshold is set so that
-these false discoveries stay below a given share.  Short strings, which
-the tests can hardly tell apart, so need stronger evidence than long ones.
+pile up near 0.  How exactly they do is read off the surplus below one half, and
+expectation-maximisation then estimates for every encoding and length which share
+of the strings is random.  The threshold of each class is set so that false discoveries stay
+below a given share.  Short strings, which the tests can hardly tell apart, so
+need stronger evidence than long ones.  A key that is alone in its class is judged
+by what is known from the other classes and from a prior.
 
 All work is DataFrame expressions.
 """
@@ -43,6 +45,8 @@ ENCODINGS = {
 }
 P_BINS = 20
 LENGTH_BANDS = 12
+#: before any text is seen: how the p-values of 20 strings that are not random fall into the bins
+PRIOR_WORDS = [18.0, 0.8, 0.3] + [0.9 / 17] * 17
 
 
 def _matches(pattern: str) -> Column:
@@ -134,10 +138,8 @@ def _candidate(found: Column) -> Column:
 
 
 def _thresholds(candidates: DataFrame, false_share: float) -> dict[str, float]:
-    """For every class of strings the smallest p-value that is still accepted.
-
-    Above one half nearly all strings are random, so twice their number
-    estimates how many random ones there are in all."""
+    """For every class of strings (columns class, p, string) the smallest p-value
+    that is still accepted."""
     bins = (
         candidates.distinct()  # a string that many texts repeat counts once, different strings of equal p each
         .groupBy("class", F.least(F.floor(F.col("p") * P_BINS), F.lit(P_BINS - 1)).alias("bin"))
@@ -146,17 +148,60 @@ def _thresholds(candidates: DataFrame, false_share: float) -> dict[str, float]:
     counts: dict[str, list[int]] = {}
     for row in bins.collect():  # at most encodings x length bands x bins
         counts.setdefault(row["class"], [0] * P_BINS)[row["bin"]] = row["n"]
+    # above one half nearly all strings are random; below it, what clearly exceeds their share is not
+    words = list(PRIOR_WORDS)
+    for n in counts.values():
+        even = 2 * sum(n[P_BINS // 2 :]) / P_BINS
+        words = [w + max(0.0, c - even - 3 * c**0.5) * (i < P_BINS // 2) for i, (w, c) in enumerate(zip(words, n))]
+    spread = [w / sum(words) for w in words]
+    random, shares = {}, dict.fromkeys(counts, 0.5)
+    for _ in range(200):
+        random = {name: [s / P_BINS / (s / P_BINS + (1 - s) * word) for word in spread] for name, s in shares.items()}
+        shares = {name: (1 + sum(c * r for c, r in zip(n, random[name]))) / (2 + sum(n)) for name, n in counts.items()}
     limits = {}
     for name, n in counts.items():
-        random = 2 * sum(n[P_BINS // 2 :])
-        for first in range(P_BINS):
-            accepted = sum(n[first:])
-            if accepted and accepted - random * (1 - first / P_BINS) <= false_share * accepted:
-                limits[name] = first / P_BINS
-                break
+        false = [c * (1 - r) for c, r in zip(n, random[name])]
+        accepted = [i for i in range(P_BINS) if sum(n[i:]) and sum(false[i:]) <= false_share * sum(n[i:])]
+        if accepted:
+            limits[name] = accepted[0] / P_BINS
     return limits
 
 
+def _search(text: Column, rows: DataFrame) -> DataFrame:
+    """``rows`` with columns text, known (spans of known form) and more (other
+    strings, with their p-values and classes)."""
+    rows = rows.withColumn("text", F.coalesce(text.cast("string"), F.lit("")))
+    rows = rows.withColumn("known", F.array_sort(F.concat(*map(_known_spans, KNOWN))))
+    free = let(
+        F.col("known"),
+        lambda known: F.filter(
+            _matches(CANDIDATE),
+            lambda m: ~F.exists(known, lambda k: (k["start"] < m["start"] + F.length(m["text"])) & (m["start"] < k["end"])),
+        ),
+    )
+    return rows.withColumn("more", F.transform(free, _candidate))
+
+
+def _limits(searched: DataFrame, false_share: float) -> dict[str, float]:
+    return _thresholds(searched.select(F.explode("more").alias("s")).select("s.class", "s.p", "s.string"), false_share)
+
+
+def _named(spans: Column) -> Column:
+    kinds = F.array(*map(F.lit, RANK))
+    return F.transform(
+        spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), F.get(kinds, s["rank"]).alias("kind"))
+    )
+
+
+def _all_spans(limits: dict[str, float]) -> Column:
+    """Known spans together with the other strings that reach their class's limit."""
+    if not limits:
+        return _named(F.col("known"))
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    random = F.filter("more", lambda s: s["p"] >= F.coalesce(limit[s["class"]], F.lit(2.0)))
+    return F.array_sort(F.concat(_named(F.col("known")), _named(random)))
+
+
 def find_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_share: float = 0.1
 ) -> DataFrame:
@@ -170,29 +215,23 @@ def find_secrets(
     Null and empty texts have no spans.  Null ids stay null, repeated rows are
     searched each, an empty table gives no rows, and other columns are ignored.
     """
-    kinds = F.array(*map(F.lit, RANK))
-    named = lambda spans: F.transform(
-        spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), F.get(kinds, s["rank"]).alias("kind"))
-    )
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    rows = rows.withColumn("known", F.array_sort(F.concat(*map(_known_spans, KNOWN))))
-    free = let(
-        F.col("known"),
-        lambda known: F.filter(
-            _matches(CANDIDATE),
-            lambda m: ~F.exists(known, lambda k: (k["start"] < m["start"] + F.length(m["text"])) & (m["start"] < k["end"])),
-        ),
-    )
-    searched = materialize(rows.select("id", named(F.col("known")).alias("known"), F.transform(free, _candidate).alias("more")))
-    limits = _thresholds(searched.select(F.explode("more").alias("s")).select("s.class", "s.p", "s.string"), false_share)
-    if limits:
-        limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-        random = F.filter("more", lambda s: s["p"] >= F.coalesce(limit[s["class"]], F.lit(2.0)))
-        spans = F.array_sort(F.concat("known", named(random)))
-    else:
-        spans = F.col("known")
-    return searched.select(F.col("id").alias(id_col), "known", spans.alias("spans"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    searched = materialize(_search(F.col("text"), rows).select("id", "known", "more"))
+    spans = _all_spans(_limits(searched, false_share))
+    return searched.select(F.col("id").alias(id_col), _named(F.col("known")).alias("known"), spans.alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.1) -> DataFrame:
+    """``docs`` with every span that ``find_secrets`` reports cut out of the text.
+
+    The texts are searched twice, once for the thresholds and once to mask them,
+    so they are neither shuffled nor written.  Columns of any name stay as they
+    are, null texts stay null, and no row goes."""
+    rows = _search(F.col("row")[text_col], docs.select(F.struct("*").alias("row")))
+    limits = _limits(rows, false_share)
+    masked = F.when(F.col("row")[text_col].isNotNull(), redact(F.col("text"), F.col("spans")))
+    kept = [masked.alias(name) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns]
+    return rows.withColumn("spans", _all_spans(limits)).select(kept)
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

@@ -28,9 +28,8 @@ def good_and_bad(spark):
 
 def test_quality_judges_rows_alone(spark, good_and_bad, monkeypatch):
     good, docs = good_and_bad
-    verdict = lambda rows, model, id_col="doc_id": rows.select(id_col, F.when(F.col("text").contains("&"), 0.0).otherwise(1.0).alias("score"))
     monkeypatch.setattr(queries, "quality_model_of", lambda *_: None)
-    monkeypatch.setattr(quality_model, "score_quality", verdict)
+    monkeypatch.setattr(quality_model, "quality_score", lambda text, model: F.when(text.contains("&"), 0.0).otherwise(1.0))
     assert texts_of(corpus_pipeline.keep_good_quality(spark, docs, "")) == sorted(text for _, text in good)
 
 
@@ -57,3 +56,24 @@ def test_secrets_are_masked_in_every_row(spark):
 def test_packing_holds_every_row(spark):
     docs = rows_of(spark, [(None, "one"), (None, "two"), (4, "one"), (4, "one")])
     assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 4
+
+
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+@pytest.mark.parametrize("name", [name for name in STAGES if name != "packing"])
+def test_stages_keep_columns_of_any_name(spark, scratch_dir, name):
+    spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    clash = {c: F.lit("clash") for c in ("_row", "row", "spans", "known", "id", "score", "component_id")}
+    docs = rows_of(spark, [(i, prose(i, 80)) for i in range(8)] + [(9, prose(1, 9))]).union(spark.createDataFrame([(10, None, None, None)], SCHEMA)).withColumns(clash)
+    out = STAGES[name](spark, docs, scratch_dir)
+    assert out.columns == docs.columns and out.where("_row != 'clash'").count() == 0
+    assert STAGES[name](spark, docs.limit(0), scratch_dir).count() == 0
+
+
+def test_texts_of_the_quality_sample_alone_are_moved(spark, scratch_dir, monkeypatch):
+    """Scoring reads the texts in place: no exchange of the plan carries them."""
+    spark.createDataFrame([(i, prose(i, 30)) for i in range(9)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    plan = queries.document_quality(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
