@@ -18,51 +18,46 @@ from framestream.sources.storage import new_location
 from framestream.sources.tables import table_path
 
 
-ROW = "_row"
-
-
-def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents in a written table, each row with a key of its own: a
-    ``doc_id`` may be null or repeated, so verdicts are joined back by this key."""
-    path = new_location(spark, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
-    rows = _with_row_keys(spark, docs)
-    scores = quality_model.score_quality(rows, queries.quality_model_of(spark, rows, sf_dir), ROW)
-    return rows.join(scores.where(F.col("score") >= queries.HIGH_QUALITY), ROW, "left_semi").select(docs.columns)
+    """Drop documents that the quality model rejects.  Every row is judged by its
+    text alone; a null text counts as empty, and an empty table stays empty."""
+    score = quality_model.quality_score(F.col("text"), queries.quality_model_of(spark, docs, sf_dir))
+    return docs.where(score >= queries.HIGH_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that the model knows."""
-    rows = _with_row_keys(spark, docs)
-    found = language_id.identify_language(rows, queries.language_model(rows), ROW)
-    return rows.join(found.where("lang_pred != 'und'"), ROW, "left_semi").select(docs.columns)
+    """Drop documents whose text is in no language that the model knows, also
+    those with a null text or without letters.  Every row is judged by its text
+    alone, and an empty table stays empty."""
+    return docs.where(language_id.language_of(F.col("text"), queries.language_model(docs))["lang_pred"] != "und")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, that with the smallest id."""
-    rows = _with_row_keys(spark, docs)
-    groups = near_duplicates.near_duplicate_groups(rows, ROW).select(ROW, "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    """Keep one document of every group of near duplicates, that with the smallest id.
+
+    Ids may be null or repeated, so the rows are written once with a key of their
+    own.  A null id comes last in its group, texts without words are in no group,
+    and an empty table stays empty."""
+    row = max(docs.columns, key=len) + "_row"  # a name that no column has
+    path = new_location(spark, "rows")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(rows, row).select(row, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and key-like strings in the texts; no document goes."""
-    rows = _with_row_keys(spark, docs)
-    found = secret_scan.find_secrets(rows, ROW).where(F.size("spans") > 0).select(ROW, "spans")
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
-    masked_docs = rows.join(found, ROW, "left").withColumn("text", masked)
-    return masked_docs.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Replace credentials and key-like strings in the texts.  No document goes,
+    null texts stay null, and an empty table stays empty."""
+    masked = secret_scan.mask_secrets(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of 4096, a row per piece of a document."""
+    """Token sequences of 4096, a row per piece of a document.  A null text counts
+    as empty, and an empty table gives no rows."""
     return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
 
 
