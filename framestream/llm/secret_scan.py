@@ -100,7 +100,8 @@ def _random_p(text: Column, encoding: str) -> Column:
     if encoding == "base64":
         text = F.translate(text, "-_=", "+/")
     n = F.length(text).cast("double")
-    squares = sum((F.power(n - F.length(F.replace(text, F.lit(c), F.lit(""))), 2) for c in letters), F.lit(0.0))
+    used = lambda c: n - F.length(F.replace(text, c, F.lit("")))
+    squares = F.aggregate(F.split(F.lit(letters), ""), F.lit(0.0), lambda s, c: s + F.power(used(c), 2))
     uniform = (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
     share = sum(c.isdigit() for c in letters) / size  # long words and names have no digits
     digits = (n - F.length(F.translate(text, "0123456789", "")) - n * share) / F.sqrt(n * share * (1 - share))
