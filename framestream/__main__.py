@@ -24,10 +24,11 @@ if not __package__:
 batch = importlib.import_module("framestream.plans.batch")
 images = importlib.import_module("framestream.plans.images")
 io = importlib.import_module("framestream.plans.io")
+recordings = importlib.import_module("framestream.plans.recordings")
 streams = importlib.import_module("framestream.plans.streams")
 get_session = importlib.import_module("framestream.session").get_session
 
-_MODULES = (batch, images, io, streams)
+_MODULES = (batch, images, io, recordings, streams)
 _SHARED = {"records", "valid", "stream_records"}
 
 

@@ -1,11 +1,12 @@
 """JPEG coding of frames inside Spark, through the JDK's ImageIO.
 
-The codec is a small Java class (``java/FrameJpeg.java``) registered as two
+The codec is a small Java class (``java/FrameJpeg.java``) registered as three
 SQL functions, so coding runs in the executors' JVMs next to the data with
 no Python round trip:
 
 * ``frame_jpeg_encode(bgr, height, width, quality) -> BINARY``
 * ``frame_jpeg_decode(jpeg) -> STRUCT<height INT, width INT, payload BINARY>``
+* ``frame_jpeg_split(content) -> ARRAY<BINARY>``, the images of a Motion JPEG file
 
 The class is compiled with the JDK's ``javac`` the first time a process
 needs it, and added to the session with ``ADD JAR``, which ships the jar to
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 ENCODE = "frame_jpeg_encode"
 DECODE = "frame_jpeg_decode"
+SPLIT = "frame_jpeg_split"
 DECODED_TYPE = T.StructType(
     [
         T.StructField("height", T.IntegerType()),
@@ -63,11 +65,12 @@ def _build_jar(spark: SparkSession) -> str:
 
 def register(spark: SparkSession) -> None:
     """Make the JPEG functions available in ``spark`` (idempotent)."""
-    if spark.catalog.functionExists(ENCODE) and spark.catalog.functionExists(DECODE):
+    if all(map(spark.catalog.functionExists, (ENCODE, DECODE, SPLIT))):
         return
     spark.sql(f"ADD JAR '{_build_jar(spark)}'")
     spark.udf.registerJavaFunction(ENCODE, "framestream.codec.FrameJpeg$Encode", T.BinaryType())
     spark.udf.registerJavaFunction(DECODE, "framestream.codec.FrameJpeg$Decode", DECODED_TYPE)
+    spark.udf.registerJavaFunction(SPLIT, "framestream.codec.FrameJpeg$Split", T.ArrayType(T.BinaryType()))
 
 
 def encode(payload: Column, height: Column, width: Column, quality: int = 95) -> Column:
@@ -76,3 +79,8 @@ def encode(payload: Column, height: Column, width: Column, quality: int = 95) ->
 
 def decode(jpeg: Column) -> Column:
     return F.call_function(DECODE, jpeg)
+
+
+def split(content: Column) -> Column:
+    """The whole images of Motion JPEG content, up to the first that is cut off."""
+    return F.call_function(SPLIT, content)

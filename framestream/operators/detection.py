@@ -105,6 +105,52 @@ def detect_faces(
     return frames.withColumn("boxes", udf("payload", "height", "width"))
 
 
+def sorted_boxes(boxes) -> object:
+    """Distinct boxes in order of (y, x, w, h)."""
+    fields = lambda b, names: F.struct(*[b[n].alias(n) for n in names])
+    ordered = F.array_sort(F.array_distinct(F.transform(boxes, lambda b: fields(b, "yxwh"))))
+    return F.transform(ordered, lambda b: fields(b, "xywh"))
+
+
+def detect_with_each(
+    frames: DataFrame, cascades: dict[str, detect.Cascade], scale_factor: float = 1.3, min_neighbors: int = 5,
+    min_size: tuple[int, int] = (30, 30), eps: float = 0.2,
+) -> DataFrame:
+    """Every frame once per cascade, with ``model`` and the ``boxes`` it finds.
+    All cascades scan the same gray image and share its integral images."""
+
+    @F.arrow_udf(f"array<{S.BOXES_TYPE.simpleString()}>")
+    def find(payload: pa.Array, height: pa.Array, width: pa.Array) -> pa.Array:
+        out = []
+        for buf, h, w in zip(payload, height.to_pylist(), width.to_pylist()):
+            gray = pixels.to_gray(pixels.as_image(buf.as_py(), h, w))
+            sums = detect.integral_images(gray)
+            found = (detect.group_candidates(c.candidates(gray, scale_factor, min_size, sums=sums), min_neighbors, eps)[0] for c in cascades.values())
+            out.append([[dict(zip("xywh", box)) for box in boxes] for boxes in found])
+        return pa.array(out, pa.list_(_BOX_ARROW))
+
+    models = F.array(*map(F.lit, cascades))
+    found = frames.withColumn("_found", find.asNondeterministic()("payload", "height", "width"))
+    return found.select(*frames.columns, F.explode(F.arrays_zip(models.alias("model"), F.col("_found").alias("boxes"))).alias("_f")).select(
+        *frames.columns, F.col("_f.model").alias("model"), F.col("_f.boxes").alias("boxes")
+    )
+
+
+def match_boxes(frames: DataFrame, labels: str = "faces", boxes: str = "boxes") -> DataFrame:
+    """Add ``hits``, ``missed`` and ``false_boxes``: labels that some box matches,
+    the others, and boxes that match no label.  A label and a box match when they
+    share at least half of their union."""
+
+    def match(a, b):
+        shared = lambda at, size: F.greatest(F.lit(0), F.least(a[at] + a[size], b[at] + b[size]) - F.greatest(a[at], b[at])).cast("bigint")
+        both = shared("x", "w") * shared("y", "h")
+        return 3 * both >= a["w"].cast("bigint") * a["h"] + b["w"].cast("bigint") * b["h"]
+
+    hits = F.size(F.filter(labels, lambda a: F.exists(boxes, lambda b: match(a, b)))).cast("bigint")
+    false = F.size(F.filter(boxes, lambda b: ~F.exists(labels, lambda a: match(a, b)))).cast("bigint")
+    return frames.withColumn("hits", hits).withColumn("missed", F.size(labels) - F.col("hits")).withColumn("false_boxes", false)
+
+
 def distinct_hits(hits: DataFrame) -> DataFrame:
     """One row per hit_id (re-sent rows are whole copies)."""
     return hits.dropDuplicates(["hit_id"])
@@ -186,6 +232,7 @@ def detector_flag_agreement(frames: DataFrame, per_identity: DataFrame) -> DataF
 __all__ = [
     "boxes_per_identity",
     "detect_faces",
+    "detect_with_each",
     "detector_flag_agreement",
     "detector_hits_summary",
     "distinct_hits",
@@ -193,4 +240,6 @@ __all__ = [
     "flag_from_hits",
     "group_detections",
     "load_cascade",
+    "match_boxes",
+    "sorted_boxes",
 ]

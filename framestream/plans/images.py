@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from framestream import schemas as S
 from framestream.functions import pixels, times
-from framestream.operators import detection, images
+from framestream.operators import detection, images, tracks
 from framestream.plans.batch import records, valid
 from framestream.sources import tables
 
@@ -92,6 +92,11 @@ def faces_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.faces_per_window(_grouped_hits(spark, data_dir))
 
 
+def face_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faces passing by: each face followed over a camera's frames."""
+    return tracks.face_tracks(_grouped_hits(spark, data_dir))
+
+
 def flag_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     per_identity = detection.boxes_per_identity(_grouped_hits(spark, data_dir))
     return detection.flag_from_hits(valid(spark, data_dir), per_identity).select(

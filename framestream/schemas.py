@@ -114,6 +114,29 @@ CASCADE_NODES_SCHEMA = T.StructType(
     ]
 )
 
+FACE_CASCADE_NODES_SCHEMA = T.StructType([T.StructField("node_id", T.LongType()), *CASCADE_NODES_SCHEMA.fields[1:]])
+
+JPEG_RECORDINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("recording_id", T.LongType()),
+        T.StructField("camera_id", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("fps", T.DoubleType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+LABELLED_FRAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("image_id", T.LongType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("faces", BOXES_TYPE),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "frame_messages": MESSAGES_SCHEMA,
     "capture_logs": CAPTURE_LOGS_SCHEMA,
@@ -121,4 +144,7 @@ TABLE_SCHEMAS = {
     "detector_hits": DETECTOR_HITS_SCHEMA,
     "player_events": PLAYER_EVENTS_SCHEMA,
     "cascade_nodes": CASCADE_NODES_SCHEMA,
+    "face_cascade_nodes": FACE_CASCADE_NODES_SCHEMA,
+    "jpeg_recordings": JPEG_RECORDINGS_SCHEMA,
+    "labelled_frames": LABELLED_FRAMES_SCHEMA,
 }
