@@ -33,6 +33,7 @@ from framestream.sources.storage import materialize
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 4 << 20  # neighbouring records are fetched together up to this size
+READS_PER_TASK = 4
 
 RECORDS = (
     "package string, record_offset long, page_id long, url string, record_type string, refers_to long, "
@@ -241,5 +242,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
     refers to, size and SHA-1 digest (base32) of the full payload, and the
     payload itself (null for revisits).
     """
-    ranges = packages.select("package").mapInArrow(_record_ranges, "package string, start long, lengths array<long>")
-    return ranges.repartition("package", "start").mapInArrow(_read_records, RECORDS)
+    ranges = materialize(packages.select("package").mapInArrow(_record_ranges, "package string, start long, lengths array<long>"))
+    # the ranges are tiny next to what they make a task read, so their number decides how many tasks there are
+    return ranges.repartition(max(1, -(-ranges.count() // READS_PER_TASK))).mapInArrow(_read_records, RECORDS)
