@@ -1,13 +1,14 @@
 """Quality rules as weak supervision: rules vote, their accuracies are estimated.
 
-Every rule looks at one property of a text and votes good, bad or abstains.
+Every rule looks at one property of a text and votes good, bad, clearly bad or abstains.
 No labels are needed: expectation-maximisation finds how accurate each rule is on
 good and on bad texts, and the share of good texts, under which the observed
 votes are most likely, and a text's posterior probability of being good follows from its votes
-and those accuracies.  One weak rule no longer rejects a text by itself.
+and those accuracies.  A single weak fault, such as code with some symbols, is
+outvoted; a clear fault or several weak ones reject a text.
 
 All work is DataFrame expressions.  The estimation runs on the distinct vote
-patterns with their counts, at most 3^7 rows for any number of texts.
+patterns with their counts, at most 4^7 rows for any number of texts.
 """
 
 from __future__ import annotations
@@ -24,16 +25,16 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 ROUNDS = 12
 
-#: name -> (condition for a vote against, condition for a vote in favour).
-#: Most rules know only one way to be bad and abstain on all other texts.
+#: name -> conditions for a strong and a weak vote against, and for a vote in
+#: favour; the first that holds counts.  A rule abstains on all other texts.
 RULES = {
-    "length": ("n_words < 50", "FALSE"),
-    "word_length": ("word_chars < 2 * n_words OR word_chars > 15 * n_words", "word_chars BETWEEN 3 * n_words AND 12 * n_words"),
-    "symbols": ("10 * n_symbols > n_words", "FALSE"),
-    "lines": ("n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines", "FALSE"),
-    "repeats": ("10 * n_repeat_words > 3 * n_words", "FALSE"),
-    "capitals": ("n_capitals * 2 > word_chars", "FALSE"),
-    "variety": ("n_distinct_words * 10 < n_words AND n_words < 1000", "n_distinct_words * 2 >= n_words"),
+    "length": ("n_words < 10", "n_words < 50", "FALSE"),
+    "word_length": ("word_chars < 2 * n_words OR word_chars > 15 * n_words", "word_chars > 12 * n_words", "word_chars >= 3 * n_words"),
+    "symbols": ("4 * n_symbols > n_words", "10 * n_symbols > n_words", "FALSE"),
+    "lines": ("n_dup_lines > 2 AND 2 * n_dup_lines > n_lines", "n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines", "FALSE"),
+    "repeats": ("10 * n_repeat_words > 4 * n_words", "10 * n_repeat_words > 3 * n_words", "FALSE"),
+    "capitals": ("n_capitals * 2 > word_chars", "n_capitals * 4 > word_chars", "FALSE"),
+    "variety": ("n_distinct_words * 10 < n_words AND n_words < 1000", "n_distinct_words * 5 < n_words AND n_words < 1000", "n_distinct_words * 2 >= n_words"),
 }
 
 
@@ -99,11 +100,12 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).select("id", "lines.*", "words.*", "n_symbols", "n_capitals")
 
 
-VOTES = (-1, 1)
+VOTES = (-2, -1, 1)
 #: rule -> vote -> how likely good texts and bad texts get that vote
 Rates = dict[str, dict[int, tuple[float, float]]]
-#: Beliefs before any text is seen: a vote against is rare for good texts.
-FIRST_RATES = {-1: (0.01, 0.35), 1: (0.8, 0.6)}
+#: Beliefs before any text is seen: good texts hardly ever get a strong vote
+#: against, and a weak one less often than bad texts.
+FIRST_RATES = {-2: (0.01, 0.35), -1: (0.05, 0.15), 1: (0.8, 0.6)}
 FIRST_GOOD = 0.85
 
 
@@ -112,8 +114,8 @@ def _log_odds(rates: Rates, prior: float) -> Column:
     odds = F.lit(math.log(prior / (1 - prior)))
     for rule, by_vote in rates.items():
         weight = {vote: math.log(good / bad) for vote, (good, bad) in by_vote.items()}
-        vote = F.col(f"vote_{rule}")
-        odds = odds + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(0.0)
+        for vote in VOTES:
+            odds = odds + F.when(F.col(f"vote_{rule}") == vote, weight[vote]).otherwise(0.0)
     return odds
 
 
@@ -154,14 +156,22 @@ def estimate_accuracies(votes: DataFrame) -> tuple[Rates, float]:
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per text: its counts, the vote of every rule (1 good, -1 bad, 0
-    abstains) and ``good_probability``.
+    """One row per text: its counts, the vote of every rule (1 good, -1 bad,
+    -2 clearly bad, 0 abstains) and ``good_probability``.
 
     Null, empty and blank texts have no words and are judged by the same
     rules.  Null ids stay null, repeated rows are judged each, an empty table
     gives no rows, and other columns are ignored."""
     measured = measure_texts(docs, id_col, text_col)
-    votes = {f"vote_{rule}": F.expr(f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END") for rule, (bad, good) in RULES.items()}
+    return combine_votes(measured).withColumnRenamed("id", id_col)
+
+
+def combine_votes(measured: DataFrame) -> DataFrame:
+    """Add every rule's vote and ``good_probability`` to the counts of :func:`measure_texts`."""
+    votes = {
+        f"vote_{rule}": F.expr(f"CASE WHEN {strong} THEN -2 WHEN {weak} THEN -1 WHEN {good} THEN 1 ELSE 0 END")
+        for rule, (strong, weak, good) in RULES.items()
+    }
     voted = materialize(measured.withColumns(votes))
     probability = 1 / (1 + F.exp(-_log_odds(*estimate_accuracies(voted))))
-    return voted.withColumn("good_probability", probability).withColumnRenamed("id", id_col)
+    return voted.withColumn("good_probability", probability)
