@@ -103,6 +103,26 @@ def delivery_loss_by_run(parsed: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def split_shared_camera(parsed: DataFrame, frames: DataFrame) -> DataFrame:
+    """One row per frame identity with the log file that it was logged in, and
+    its number ``run_seq`` among that file's frames in order of capture.
+
+    Collectors that share a camera id are told apart this way.  A frame in
+    several files belongs to the first by name; one that no file holds (such as
+    the last of a run that was stopped) has neither value.  Only frames with a
+    file are numbered, so those without never gather in one group."""
+    identity = ["camera_id", "frame_id", "event_time"]
+    files = parsed.where("ok").groupBy(*identity).agg(F.min("log_path").alias("log_path"))
+    placed = frames.select(*identity).distinct().join(files, identity, "left")
+    known = seq.with_adaptive_time_bucket(placed.where(F.col("log_path").isNotNull()), ["log_path"], "event_time")
+    order = ["event_time", "frame_id", "camera_id"]
+    numbered = seq.row_number(known, ["log_path"], order, F.col("_tbucket"), "run_seq", start=0)
+    columns = [*identity, "log_path"]
+    return numbered.select(*columns, "run_seq").union(
+        placed.where(F.col("log_path").isNull()).select(*columns, F.lit(None).cast("bigint"))
+    )
+
+
 def capture_log_line(event_time, frame_id) -> object:
     """``<epoch seconds with six decimals> <frame id>``, as collectors write."""
     us = times.to_micros(event_time)

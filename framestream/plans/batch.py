@@ -213,6 +213,12 @@ def delivery_loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.delivery_loss_by_run(capture_log_parse(spark, data_dir), delivered)
 
 
+def split_shared_camera(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames of collectors that send under one camera id, told apart by their capture logs."""
+    logged = storage.materialize(capture.capture_log_parse(tables.read_capture_logs(spark, data_dir)))
+    return capture.split_shared_camera(logged, storage.materialize(valid(spark, data_dir).select(*S.FRAME_IDENTITY).distinct()))
+
+
 # -- clips ------------------------------------------------------------------
 
 

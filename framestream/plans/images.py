@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from framestream import schemas as S
 from framestream.functions import pixels, times
-from framestream.operators import detection, images, tracks
+from framestream.operators import detection, frames, images, motion, tracks
 from framestream.plans.batch import records, valid
-from framestream.sources import tables
+from framestream.sources import messages, storage, tables
 
 DEFAULT_CASCADE = "cascade-a"
 
@@ -63,6 +63,15 @@ def encode_frames_jpeg(spark: SparkSession, data_dir: str, quality: int = 95) ->
     )
 
 
+def camera_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the picture changes between neighbouring frames of each camera,
+    to find activity where no detector runs."""
+    first = storage.materialize(motion.first_records(valid(spark, data_dir)))
+    # the archive's own copies of a record are left in: they need no shuffle of their own here
+    parsed = frames.valid_frames(frames.parse_frames(messages.read_frame_messages(spark, data_dir)))
+    return motion.camera_motion(first, images.grayscale_frames(parsed))
+
+
 def map_frames(spark: SparkSession, data_dir: str, steps=None) -> DataFrame:
     """Run a chain of per-frame functions; by default mirror each frame left
     to right and reduce it to luma, as a viewer-side preview would."""
