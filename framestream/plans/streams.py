@@ -125,9 +125,9 @@ def viewer_reorder_stream(
     """Released frames of each camera's 101-frame reorder buffer."""
     root = _root(spark, root, "reorder-stream")
     valid = frames.valid_frames(stream_records(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    out = reorder.reorder_stream(valid)
+    arrivals = valid.select("camera_id", "kafka_partition", "kafka_offset", "broker_time", "frame_id", "event_time")
     common.run_available(
-        lambda: out.writeStream.foreachBatch(lambda df, bid: common.versioned_write(df, f"{root}/out", bid))
+        lambda: arrivals.writeStream.foreachBatch(reorder.release_writer(root))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     schema = f"{reorder.OUTPUT_SCHEMA}, batch_id BIGINT"

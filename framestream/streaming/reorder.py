@@ -1,76 +1,92 @@
 """The viewer's reorder buffer on a stream.
 
 Arrivals are numbered in broker order, which need not be the order in which an
-archive's files are read.  The state therefore holds each camera's arrivals so far
-(about 40 bytes per frame, without pixels).  A micro-batch releases the blocks
-that it completes, and releases again those already out into which an earlier
-arrival falls.  The sink keeps the newest version of each play position, so its
-content equals the batch operator's, however the stream is cut.
+archive's files are read.  Every micro-batch adds its arrivals (without pixels) and
+their counts per camera and minute to files under the job's folder.  The counts say
+where in its camera's sequence a minute begins, so a batch reads only
+the minutes from its first changed block on: on a live topic the current ones, and
+after a late arrival all whose numbers it moves.  It writes these blocks again,
+and the sink keeps the newest version of each play position, so its content
+equals the batch operator's, however the stream is cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import framestream
-from framestream.functions import times
+from framestream.operators import sequence as seq
 from framestream.operators.ordering import BLOCK
-
-cloudpickle.register_pickle_by_value(framestream)
+from framestream.streaming.common import versioned_write
 
 OUTPUT_SCHEMA = (
     "camera_id INT, arrival_n BIGINT, block_id BIGINT, play_seq BIGINT, frame_id BIGINT, "
     "event_time TIMESTAMP_NTZ, kafka_partition INT, kafka_offset BIGINT"
 )
-STATE_SCHEMA = "broker_us ARRAY<BIGINT>, kafka_partition ARRAY<INT>, kafka_offset ARRAY<BIGINT>, frame_id ARRAY<BIGINT>, event_us ARRAY<BIGINT>"
-_ORDER = ["broker_us", "kafka_partition", "kafka_offset"]
-_HELD = [*_ORDER, "frame_id", "event_us"]
-
-
-def _release(block: int):
-    def release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)[_HELD]
-        old = pd.DataFrame(dict(zip(_HELD, state.get))) if state.exists else new.head(0)
-        both = pd.concat([old.assign(new=False), new.assign(new=True)], ignore_index=True)
-        both = both.sort_values(_ORDER, kind="stable", ignore_index=True)
-        state.update(tuple(both[name].astype("int64").tolist() for name in _HELD))
-        # a block is released once the arrival right after it exists
-        out_before, out_now = max(len(old) - 1, 0) // block, (len(both) - 1) // block
-        first_changed = int(both["new"].to_numpy().argmax()) // block
-        first = min(first_changed, out_before)
-        out = both.iloc[first * block : out_now * block]
-        if len(out):
-            n = out.index.to_numpy(np.int64)
-            out = out.assign(
-                camera_id=np.int32(key[0]), arrival_n=n + 1, block_id=n // block, event_time=pd.to_datetime(out["event_us"], unit="us")
-            ).sort_values(["block_id", "frame_id", "arrival_n"], kind="stable")
-            yield out.assign(play_seq=first * block + np.arange(len(out)))[
-                ["camera_id", "arrival_n", "block_id", "play_seq", "frame_id", "event_time", "kafka_partition", "kafka_offset"]
-            ]
-
-    return release
-
-
-def reorder_stream(valid_frames: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Released frames of each camera's reorder buffer; a later row for the same
-    camera and arrival number replaces an earlier one."""
-    prepared = valid_frames.select(
-        "camera_id",
-        "kafka_partition",
-        "kafka_offset",
-        times.to_micros("broker_time").alias("broker_us"),
-        "frame_id",
-        times.to_micros("event_time").alias("event_us"),
+_ARRIVALS = (
+    "camera_id INT, kafka_partition INT, kafka_offset BIGINT, broker_time TIMESTAMP_NTZ, frame_id BIGINT, "
+    "event_time TIMESTAMP_NTZ, minute BIGINT, batch_id BIGINT, hour BIGINT"
+)
+_COUNTS = "camera_id INT, minute BIGINT, n BIGINT, batch_id BIGINT"
+
+
+def _changed_minutes(counts: DataFrame, batch_id: int, block: int) -> DataFrame:
+    """Minutes that hold a block which this batch may complete or change:
+    the arrivals before the minute, those before the first such block, and all."""
+    totals = counts.groupBy("camera_id", "minute").agg(
+        F.sum("n").alias("n"), F.max(F.col("batch_id") == batch_id).alias("new")
     )
-    return prepared.groupBy("camera_id").applyInPandasWithState(
-        _release(int(block)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    camera = Window.partitionBy("camera_id")
+    earlier = camera.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    placed = totals.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # a full block waits for the arrival after it, so the one just before a new arrival may leave too
+    first_new = F.min(F.when(F.col("new"), F.col("before"))).over(camera)
+    start = F.when(first_new.isNotNull(), F.floor(F.greatest(first_new - 1, F.lit(0)) / block) * block)
+    placed = placed.withColumn("start", start).withColumn("total", F.sum("n").over(camera))
+    return placed.where(F.col("before") + F.col("n") > F.col("start")).drop("n", "new")
+
+
+def _released(arrivals: DataFrame, minutes: DataFrame, block: int) -> DataFrame:
+    """Frames of the blocks from ``start`` on that have an arrival after them."""
+    in_minute = Window.partitionBy("camera_id", "minute").orderBy("broker_time", "kafka_partition", "kafka_offset")
+    in_block = Window.partitionBy("camera_id", "block_id").orderBy("frame_id", "arrival_n")
+    n = F.col("arrival_n")
+    return (
+        arrivals.join(minutes, ["camera_id", "minute"])
+        .withColumn("arrival_n", F.col("before") + F.row_number().over(in_minute))
+        .withColumn("block_id", F.floor((n - 1) / block).cast("bigint"))
+        .where((n > F.col("start")) & (F.col("total") > block * (F.col("block_id") + 1)))
+        .withColumn("play_seq", F.col("block_id") * block + F.row_number().over(in_block) - 1)
+        .select("camera_id", "arrival_n", "block_id", "play_seq", "frame_id", "event_time", "kafka_partition", "kafka_offset")
     )
 
 
-__all__ = ["OUTPUT_SCHEMA", "reorder_stream"]
+def release_writer(root: str, block: int = BLOCK) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the job, for valid frames.
+
+    It writes released frames to ``<root>/out``, where a later row for the same
+    camera and arrival number replaces an earlier one.  What it keeps lies beside it
+    by batch id, so a batch that is repeated after a stop replaces its own part."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        minute = seq.time_bucket("broker_time", "1 minute")
+        new = batch.select(
+            "camera_id", "kafka_partition", "kafka_offset", "broker_time", "frame_id", "event_time", minute.alias("minute")
+        ).withColumn("hour", F.floor(F.col("minute") / 60))
+        kept = f"{root}/arrivals/batch_id={batch_id}"
+        new.write.mode("overwrite").partitionBy("hour").parquet(kept)
+        added = spark.read.schema(_ARRIVALS).parquet(kept).groupBy("camera_id", "minute").agg(F.count("*").alias("n"))
+        versioned_write(added, f"{root}/counts", batch_id)
+        counts = spark.read.schema(_COUNTS).parquet(f"{root}/counts")
+        minutes = _changed_minutes(counts, batch_id, block)
+        first = minutes.agg(F.min("minute")).first()[0] or 0  # to prune folders
+        arrivals = spark.read.schema(_ARRIVALS).parquet(f"{root}/arrivals").where(F.col("hour") >= first // 60)
+        versioned_write(_released(arrivals, minutes, block), f"{root}/out", batch_id)
+
+    return write
+
+
+__all__ = ["OUTPUT_SCHEMA", "release_writer"]

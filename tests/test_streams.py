@@ -3,6 +3,7 @@ micro-batches, and resuming from the checkpoint repeats nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from framestream.plans import images, reference_sql, streams
+from framestream.streaming import common, reorder
 from tests.reference import as_multiset, diff, run_sql
 
 OTHER_TABLES = ("capture_logs", "video_clips", "detector_hits", "cascade_nodes")
@@ -63,6 +65,33 @@ def test_reorder_stream_equals_batch_and_resumes(spark, split_dir, scratch_dir):
     check_sql(again, reference_sql.RELEASED_FRAMES_SQL, split_dir)
 
 
+def test_a_batch_rewrites_only_blocks_that_it_changes(spark, scratch_dir):
+    start, schema = dt.datetime(2024, 5, 1, 10), "camera_id int, kafka_partition int, kafka_offset long, broker_time timestamp_ntz, frame_id long, event_time timestamp_ntz"
+    row = lambda camera, i: (camera, 0, i, start + dt.timedelta(seconds=10 * i), (7 * i) % 50, start)
+    write = reorder.release_writer(scratch_dir, block=10)
+    batches = [
+        [row(c, i) for c in (1, 2) for i in range(0, 60) if i != 33],  # 59 arrivals: 5 blocks are out
+        [row(1, i) for i in range(60, 82)],  # 81: 8 blocks
+        [],
+        [row(2, 33)],  # late: 60 arrivals, the block with it and those after it change
+        [row(2, 60)],  # completes a sixth block
+    ]
+    blocks = []
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), n)
+        out = spark.read.schema(reorder.OUTPUT_SCHEMA).parquet(f"{scratch_dir}/out/batch_id={n}")
+        blocks.append({(r["camera_id"], r["block_id"]) for r in out.collect()})
+    assert blocks[0] == {(c, b) for c in (1, 2) for b in range(5)}
+    assert blocks[1] == {(1, b) for b in range(5, 8)}
+    assert blocks[2] == set()
+    assert {(2, 3), (2, 4)} <= blocks[3] <= {(2, 2), (2, 3), (2, 4)}
+    assert blocks[4] == {(2, 5)}
+    write(spark.createDataFrame(batches[4], schema), 4)  # a batch repeated after a stop
+    last = common.latest_versions(spark, f"{scratch_dir}/out", ["camera_id", "arrival_n"], f"{reorder.OUTPUT_SCHEMA}, batch_id BIGINT")
+    played = [r["kafka_offset"] for r in last.where("camera_id = 2").orderBy("play_seq").collect()]
+    assert played == [i for b in range(6) for i in sorted(range(10 * b, 10 * b + 10), key=lambda i: ((7 * i) % 50, i))]
+
+
 def test_buffer_depth_stream_is_order_free(spark, split_dir, scratch_dir):
     out = streams.buffer_depth_stream(spark, split_dir, root=scratch_dir, max_files_per_trigger=1)
     check_sql(out, reference_sql.BUFFER_STATE_SQL, split_dir)
