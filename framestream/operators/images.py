@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 import framestream
 from framestream import schemas as S
 from framestream.functions import jpeg, pixels
+from framestream.session import in_small_batches
 
 cloudpickle.register_pickle_by_value(framestream)
 
@@ -139,7 +140,7 @@ def rescale_frames(frames: DataFrame, percent: float = 75) -> DataFrame:
     """
     oh = rescale_size(F.col("height"), percent)
     ow = rescale_size(F.col("width"), percent)
-    df = frames.withColumn("out_height", oh).withColumn("out_width", ow)
+    df = in_small_batches(frames).withColumn("out_height", oh).withColumn("out_width", ow)
     bad = (F.col("out_height") < 1) | (F.col("out_width") < 1)
     previous = F.col("error") if "error" in frames.columns else F.lit(None).cast("string")
     return df.withColumn(
@@ -194,7 +195,7 @@ def convolve_frames(frames: DataFrame, kernel: Sequence[Sequence[float]] | np.nd
     """Circular 2-D convolution of each channel with ``kernel``, truncated to
     8 bits (see :func:`framestream.functions.pixels.convolve`).  The kernel
     travels with the UDF; it is small and fixed per job."""
-    return frames.withColumn("payload", _convolve_udf(np.asarray(kernel))("payload", "height", "width"))
+    return in_small_batches(frames).withColumn("payload", _convolve_udf(np.asarray(kernel))("payload", "height", "width"))
 
 
 def blur_frames(frames: DataFrame, sigma: float = 2) -> DataFrame:
@@ -228,7 +229,7 @@ def draw_boxes(frames: DataFrame, boxes: str = "boxes", color=(0, 255, 0), thick
     n = F.coalesce(F.size(F.col(boxes)), F.lit(0))
     n = F.when(n < 0, 0).otherwise(n)
     drawn = _draw_udf(tuple(int(c) for c in color), int(thickness))("payload", "height", "width", boxes)
-    return frames.withColumn("n_boxes", n.cast("int")).withColumn("payload", drawn)
+    return in_small_batches(frames).withColumn("n_boxes", n.cast("int")).withColumn("payload", drawn)
 
 
 # -- user functions ---------------------------------------------------------
@@ -266,7 +267,7 @@ def map_frames(frames: DataFrame, *steps: Callable[[np.ndarray], np.ndarray]) ->
     """
     m = _map_udf(tuple(steps))("payload", "height", "width")
     return (
-        frames.withColumn("_m", m)
+        in_small_batches(frames).withColumn("_m", m)
         .withColumn("height", F.col("_m.height"))
         .withColumn("width", F.col("_m.width"))
         .withColumn("n_channels", F.col("_m.n_channels"))
