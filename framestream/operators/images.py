@@ -168,7 +168,7 @@ def grayscale_frames(frames: DataFrame) -> DataFrame:
     """Add ``gray`` (one luma byte per pixel) and ``mean_gray``; the colour
     payload is unchanged."""
     g = _gray_udf("payload", "height", "width")
-    return frames.withColumn("_g", g).withColumn("gray", F.col("_g.gray")).withColumn(
+    return in_small_batches(frames).withColumn("_g", g).withColumn("gray", F.col("_g.gray")).withColumn(
         "mean_gray", F.col("_g.mean_gray")
     ).drop("_g")
 

@@ -15,6 +15,7 @@ SIDE = 120
 
 OPERATORS = {
     "convolve": lambda frames: images.convolve_frames(frames, pixels.gaussian_kernel(2)),
+    "grayscale": images.grayscale_frames,
 }
 
 
