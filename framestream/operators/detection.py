@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import framestream
 from framestream import schemas as S
 from framestream.functions import detect, pixels, times
+from framestream.session import in_small_batches
 
 cloudpickle.register_pickle_by_value(framestream)
 
@@ -51,7 +52,7 @@ def _group_udf(min_neighbors: int, eps: float):
 def group_detections(df: DataFrame, candidates: str = "candidates", min_neighbors: int = 5, eps: float = 0.2) -> DataFrame:
     """Add ``boxes``: the frame's candidate windows merged into boxes (null
     when ``candidates`` is null, empty when no cluster is strong enough)."""
-    return df.withColumn("boxes", _group_udf(int(min_neighbors), float(eps))(candidates))
+    return in_small_batches(df).withColumn("boxes", _group_udf(int(min_neighbors), float(eps))(candidates))
 
 
 def load_cascade(nodes: DataFrame, model: str) -> detect.Cascade:
@@ -102,7 +103,7 @@ def detect_faces(
     nondeterministic, which stops Catalyst from moving filters across it.
     """
     udf = _detect_udf(cascade, float(scale_factor), int(min_neighbors), tuple(min_size), float(eps))
-    return frames.withColumn("boxes", udf("payload", "height", "width"))
+    return in_small_batches(frames).withColumn("boxes", udf("payload", "height", "width"))
 
 
 def sorted_boxes(boxes) -> object:
@@ -130,7 +131,7 @@ def detect_with_each(
         return pa.array(out, pa.list_(_BOX_ARROW))
 
     models = F.array(*map(F.lit, cascades))
-    found = frames.withColumn("_found", find.asNondeterministic()("payload", "height", "width"))
+    found = in_small_batches(frames).withColumn("_found", find.asNondeterministic()("payload", "height", "width"))
     return found.select(*frames.columns, F.explode(F.arrays_zip(models.alias("model"), F.col("_found").alias("boxes"))).alias("_f")).select(
         *frames.columns, F.col("_f.model").alias("model"), F.col("_f.boxes").alias("boxes")
     )

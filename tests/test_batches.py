@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from framestream import session
-from framestream.functions import pixels
-from framestream.operators import images
+from framestream.functions import detect, pixels
+from framestream.operators import detection, images
 
 SIDE = 120
 
@@ -16,6 +16,7 @@ SIDE = 120
 OPERATORS = {
     "convolve": lambda frames: images.convolve_frames(frames, pixels.gaussian_kernel(2)),
     "grayscale": images.grayscale_frames,
+    "detect": lambda frames: detection.detect_faces(frames, detect.Cascade(window=2 * SIDE, stages=())),
 }
 
 
