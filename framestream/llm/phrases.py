@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from framestream.llm.bloom import Filter, blocks_for, filter_slices, join_slices
 from framestream.llm.text_arrays import lower_ascii, mix, text_bytes, word_hashes
+from framestream.session import in_small_batches
 from framestream.sources.storage import materialize
 
 MAX_WORDS = 5
@@ -42,6 +42,20 @@ _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each value's number, and the first place and the count of each number.
+    Sorting takes half the memory of a hash table."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    new = np.ones(len(values), bool)
+    ordered = values[order]
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    del ordered
+    number = np.empty(len(values), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    starts = np.flatnonzero(new)
+    return number, order[starts], np.diff(starts, append=len(values))
+
+
 class Shard:
     """The words of some texts: numbers, hashes, and the piece each lies in."""
 
@@ -55,17 +69,17 @@ class Shard:
         cut[bounds] = True  # a word never crosses from one text into the next
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-        piece = np.zeros(len(data) + 1, np.int32)
-        np.cumsum(_ENDS_PIECE[data], out=piece[1:])
-        text = np.searchsorted(bounds, starts, side="right") - 1
-        self.piece = piece[starts] + text.astype(np.int32)  # grows at every text, too
+        letters = data[~apart]
+        del apart, inside, cut  # what is as long as the text goes as soon as it can
+        text = (np.searchsorted(bounds, starts, side="right") - 1).astype(np.int32)
+        self.piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts).astype(np.int32) + text  # grows at every text, too
         self.lang = langs[text].astype(np.int32)
         self.hash = word_hashes(data, starts, ends)
-        letters = data[~apart]
         places = np.concatenate([[0], np.cumsum(ends - starts)])
+        del data, text, ends
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(letters)])
         coded = words.dictionary_encode()
-        self.word, self.words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+        self.word, self.words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
     def count(self, keep: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray], sizes: int = MAX_WORDS) -> Iterator[tuple]:
         """(words, first places, counts, hashes) of the phrases of each length
@@ -75,10 +89,7 @@ class Shard:
         phrase = self.lang * np.int64(len(self.words)) + self.word
         hashes = self.hash * _PLACES[0]
         for size in range(1, sizes + 1):
-            number = pd.factorize(phrase)[0].astype(np.int32)
-            counts = np.bincount(number)
-            first = np.empty(len(counts), np.int32)
-            first[number[::-1]] = np.arange(len(number), dtype=np.int32)[::-1]
+            number, first, counts = _numbered(phrase)
             langs = self.lang[at[first]]
             mixed = mix(mix(hashes[first] + np.uint64(size)) + langs.astype(np.uint64))
             kept = keep(size, langs, counts, mixed)
@@ -137,7 +148,7 @@ def frequent_phrases(docs: DataFrame, support: int, text_col: str = "text", lang
     numbers = {lang: i for i, lang in enumerate(names)}
     total = np.array([max(sizes[lang], 1) for lang in names], np.int64)
     # few large shards report less than many small ones
-    rows = rows.coalesce(max(1, int(total.sum()) // SHARD_BYTES))
+    rows = in_small_batches(rows).coalesce(max(1, int(total.sum()) // SHARD_BYTES))
     known: dict[int, Broadcast[Filter | None]] = {}
     words: dict[str, int] = {}
 

@@ -61,7 +61,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     wherever the word stands."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    block = 1 << 20  # powers repeat per block, so they are computed once
+    block = 1 << 18  # powers repeat per block, so they are computed once
     power, inverse = _powers(min(len(data), block))
     out = np.zeros(len(starts), np.uint64)
     first = 0

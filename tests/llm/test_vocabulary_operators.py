@@ -6,8 +6,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +84,18 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert sorted(map(tuple, got)) == collocations_by_hand(rows, 20, 50)
 
 
+def test_counting_phrases_takes_little_memory():
+    r = random.Random(1)
+    texts = pa.array([" ".join(str(r.randrange(50_000)) for _ in range(400)) for _ in range(1_000)])
+    tracemalloc.start()
+    try:
+        shard = phrases.Shard(texts, np.zeros(len(texts), np.int64))
+        assert sum(counts.sum() for _, _, counts, _ in shard.count(lambda size, langs, counts, hashes: counts >= 1)) == 1_000 * (400 + 399 + 398 + 397 + 396)
+        assert tracemalloc.get_traced_memory()[1] < 26 * pc.sum(pc.binary_length(texts)).as_py()
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_collocations_without_words(spark, no_docs, odd_docs):
     assert phrases.collocations(no_docs.withColumn("lang", F.lit("en"))).count() == 0
     assert phrases.collocations(odd_docs.withColumn("lang", F.lit(None).cast("string")), support=10**9).count() == 0
