@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framestream.llm.text_arrays import text_bytes
+from framestream.session import in_small_batches
 
 WINDOW = 64
 HIDDEN = 4
@@ -164,7 +165,7 @@ def train_language_model(
     many for every language.  Rows without id, text or language are left out;
     without any row there is no model.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.octet_length(text_col) > 0))
+    usable = in_small_batches(labelled).where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.octet_length(text_col) > 0))
     rows = usable.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:

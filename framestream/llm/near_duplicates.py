@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from framestream.operators.components import connected_components
 from framestream.llm.text_arrays import lower_ascii, mix, text_bytes, word_bounds, word_hashes
+from framestream.session import in_small_batches
 from framestream.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -240,7 +241,7 @@ def near_duplicate_groups(
     """
     if percent < 75:
         raise ValueError("the signature distance covers similarities of 75 percent and more")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = materialize(
         texts.mapInArrow(_sketches, "id long, n_shingles long, fingerprint binary, signature binary")
     )

@@ -19,9 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framestream.session import in_small_batches
+
 GROUP_DOCS = 4_096
 GROUP_TOKENS = 8_000_000  # a group closes earlier when its documents are long
-WORDS_REMEMBERED = 800_000
+WORDS_REMEMBERED = 200_000  # about 40 MB, which a worker keeps while it runs other jobs
 TEXTS_AT_ONCE = 256
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # an apostrophe can belong to a word
 
@@ -192,7 +194,7 @@ def pack_documents(
     repeated rows are packed each, an empty table gives no rows, and other
     columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     dealt = rows.withColumn("lot", F.xxhash64(F.lit("packing"), "id", "text"))
     # the order inside a partition is fixed, so a task that runs again packs alike
     return (

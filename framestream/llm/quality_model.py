@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framestream.llm.text_arrays import lower_ascii, text_bytes, word_bounds, word_hashes
+from framestream.session import in_small_batches
 
 WORD_FEATURES = 1 << 14
 BINS = 24
@@ -148,7 +149,7 @@ def train_quality_model(
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     known = marked.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").dropDuplicates(["id"])
     drawn = known.orderBy(F.xxhash64("id"), "id").limit(max_docs)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
