@@ -1,10 +1,10 @@
 """Find licence statements in texts and name the licence family.
 
 A logistic regression over hashed words and word pairs is trained on well-known
-licence wordings against ordinary paragraphs of the corpus.  Most of its
+licence wordings against all ordinary paragraphs of the corpus.  Most of its
 weights are zero.  A paragraph is a licence statement only if its probability exceeds
-that of nearly all ordinary paragraphs (calibrated on some that training did not
-see) and if it shares enough words and word pairs with a known wording.  It gets the
+that of the corpus's ordinary paragraphs, or 0.9 where one of these comes higher, and
+if it shares enough words and word pairs with a known wording.  It gets the
 family if some of those belong to that family alone, and else is ``unknown``.
 
 All work is done by DataFrame expressions and Spark's own machine learning.
@@ -12,7 +12,7 @@ All work is done by DataFrame expressions and Spark's own machine learning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +25,6 @@ from framestream.sources.storage import materialize
 UNKNOWN = "unknown"
 ORDINARY = "ordinary"
 FEATURES = 1 << 12
-BACKGROUND = 3_000  # ordinary paragraphs to train and to calibrate on
 COMMON_SHARE = 0.5  # of the words and pairs of a wording, or of a line that quotes part of it
 QUOTED = 12  # words and pairs that a quoted part holds at least
 WRAP = 12  # words on a line of a wrapped notice
@@ -118,18 +117,29 @@ def _wordings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, paragraph string").withColumn("grams", word_grams(F.col("paragraph")))
 
 
+def _wording_grams(spark: SparkSession) -> list[str]:
+    """All words and word pairs of the wordings, which are the only ones that the model looks at."""
+    return sorted(r["gram"] for r in _wordings(spark).select(F.explode("grams").alias("gram")).distinct().collect())
+
+
+def _known(grams: Column, vocabulary: list[str]) -> Column:
+    return F.filter(grams, lambda gram: gram.isin(vocabulary))
+
+
 def train_licence_model(lines: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The fitted model, its families in label order, and the calibrated
-    probability that a paragraph must exceed.  ``lines`` has a column
-    ``text``; a bounded number of rows is drawn by hash as ordinary text,
-    leaving out those that speak of licences."""
+    """The fitted model, its families in label order, and the probability that a
+    paragraph must exceed.  ``lines`` has a column ``text``; all of them are
+    ordinary text, but for those that speak of licences.
+
+    Paragraphs that hold the same words and pairs of the wordings look alike to the
+    model, so they are counted and trained on as one row with their number as weight."""
     spark = lines.sparkSession
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="known", outputCol="features")
     speaks = F.col("text").rlike("(?i)licen[sc]|permission|redistribut|spdx")
-    drawn = materialize(
-        lines.where(F.col("text").rlike(r"[\p{L}\p{N}]") & ~speaks)
-        .select("text").orderBy(F.xxhash64("text")).limit(BACKGROUND).select(word_grams(F.col("text")).alias("grams"))
-        .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "grams"), F.lit(3)))
+    known = lines.where(F.col("text").rlike(r"[\p{L}\p{N}]") & ~speaks).select(
+        F.sort_array(_known(word_grams(F.col("text")), _wording_grams(spark))).alias("known")
     )
+    plain = materialize(hashing.transform(known.groupBy("known").agg(F.count("*").alias("n"))).select("features", "n"))
     families = [ORDINARY, *sorted(WORDINGS)]
     # a wording also counts with every third part of it left out, as texts quote loosely
     gaps = F.explode(F.sequence(F.lit(0), F.lit(3))).alias("gap")
@@ -140,17 +150,16 @@ def train_licence_model(lines: DataFrame) -> tuple[PipelineModel, list[str], flo
         "family", word_grams(F.array_join(F.slice("words", F.col("first"), F.lit(WRAP)), " ")).alias("grams")
     )
     loose = _wordings(spark).select("family", "grams").union(wrapped).select("family", "grams", gaps).select(
-        F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1, F.expr("filter(grams, (g, i) -> gap = 3 OR i % 3 != gap)")
+        (F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1).alias("label"),
+        F.expr("filter(grams, (g, i) -> gap = 3 OR i % 3 != gap)").alias("known"),
     )
-    rows = loose.union(drawn.where("part != 0").select(F.lit(0.0), "grams")).toDF("label", "grams").withColumn("weight", F.when(F.col("label") > 0, 10.0).otherwise(1.0))
-    steps = [
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=40, weightCol="weight"),
-    ]
-    model = Pipeline(stages=steps).fit(materialize(rows))
-    ordinary = 1 - vector_to_array("probability")[0]
-    limit = model.transform(drawn.where("part = 0")).agg(F.max(ordinary)).first()[0]
-    return model, families, min(max(limit or 0.0, 0.5), 0.9)
+    stated = materialize(hashing.transform(loose).select("label", "features", F.lit(1.0).alias("weight")))
+    # ordinary text weighs as much as all wordings, however long the corpus is
+    each = stated.count() / (plain.agg(F.sum("n")).first()[0] or 1)
+    rows = stated.union(plain.select(F.lit(0.0), "features", F.col("n") * each))
+    regression = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=40, weightCol="weight").fit(rows)
+    limit = regression.transform(plain).agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
+    return PipelineModel([hashing, regression]), families, min(max(limit or 0.0, 0.5), 0.9)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,9 +173,9 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty table gives no rows, and other columns are ignored.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("paragraph", "text"))
-    paragraphs = lines.withColumn("grams", word_grams(F.col("text"))).where(F.size("grams") > 0)
+    paragraphs = lines.withColumn("grams", word_grams(F.col("text"))).withColumn("known", _known(F.col("grams"), _wording_grams(docs.sparkSession)))
     model, families, limit = train_licence_model(lines)
-    scored = model.transform(paragraphs).withColumn("by_family", vector_to_array("probability"))
+    scored = model.transform(paragraphs.where(F.size("known") > 0)).withColumn("by_family", vector_to_array("probability"))
     named = F.slice("by_family", 2, len(families))
     likely = scored.where(1 - F.col("by_family")[0] > limit).select(
         "id", "paragraph", "text", "grams",
