@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,8 +82,9 @@ class WordTokens:
 
     The tokenizer drops white space, so no token crosses a space or a line
     feed and a text's ids are those of its parts in a row.  It marks the tokens
-    that end a run of letters or of marks, so plain words are encoded
-    many at a time and cut apart at those tokens."""
+    that end a run of letters or of marks, so the runs of plain words are encoded
+    many at a time and cut apart at those tokens.  A word thus costs little once
+    it is known with other marks behind it or in other case."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
@@ -91,41 +94,56 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        upper, lower = self._encode([string.ascii_uppercase, string.ascii_lowercase])
+        self.ignores_case = upper == lower
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
-    @staticmethod
-    def _runs(word: str) -> int:
-        """How many runs a plain word has: 1 for letters, 2 for letters with
-        marks behind, and 0 if it is none of these."""
+    def _runs(self, word: str) -> tuple[str, ...]:
+        """The runs of a plain word: letters, perhaps with marks behind.  Other words give none."""
         letters = word.rstrip(MARKS)
-        return (1 + (len(letters) < len(word))) * letters.lower().isalpha()
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of plain words."""
-        joined = b"".join(self._encode([" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]))
-        ends = 4 * (1 + np.flatnonzero(self.ends_run[np.frombuffer(joined, "<u4")]))
-        runs = np.cumsum([self._runs(word) for word in words])
-        if len(words) and len(ends) == runs[-1]:
-            cuts = ends[runs - 1].tolist()
-            self.known.update(zip(words, [joined[a:b] for a, b in zip([0, *cuts], cuts)]))
-        else:  # a vocabulary that marks no ends
-            self.known.update(zip(words, self._encode(words)))
+        if not letters.lower().isalpha():
+            return ()
+        marks = word[len(letters) :]
+        if self.ignores_case and letters.isascii():
+            letters = letters.lower()
+        return (letters, marks) if marks else (letters,)
+
+    def _learn(self, runs: list[str]) -> bool:
+        """Remember the ids of runs, unless the tokenizer cuts them otherwise."""
+        joined = b"".join(self._encode([" ".join(runs[at : at + 500]) for at in range(0, len(runs), 500)]))
+        ends = (4 * (1 + np.flatnonzero(self.ends_run[np.frombuffer(joined, "<u4")]))).tolist()
+        if len(ends) != len(runs):
+            return False
+        self.known.update(zip(runs, [joined[a:b] for a, b in zip([0, *ends], ends)]))
+        return True
+
+    def _remember(self, words: list[str]) -> None:
+        """Make sure that all these words are known."""
+        if len(self.known) > WORDS_REMEMBERED:  # known words that come again are mostly frequent, so they stay
+            self.known = {word: self.known[word] for word in words if word in self.known}
+        new = {word: self._runs(word) for word in words if word not in self.known}
+        if self._learn(list(set().union(*new.values()).difference(self.known))):
+            self.known.update((word, b"".join(map(self.known.__getitem__, runs))) for word, runs in new.items() if runs)
+            other = [word for word, runs in new.items() if not runs]
+        else:
+            other = list(new)
+        self.known.update(zip(other, self._encode(other)))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        new = set().union(*words).difference(self.known)
-        plain = [word for word in new if self._runs(word)]
-        other = list(new.difference(plain))
-        self._learn(plain)
-        self.known.update(zip(other, self._encode(other)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        split = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._remember(distinct)
+        found = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(words.indices)
+        _, places, data = found.buffers()
+        ends = np.frombuffer(places, np.int64, len(found) + 1)[split.offsets.to_numpy()].tolist()
+        whole = data.to_pybytes() if data else b""
+        return [whole[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @functools.cache
