@@ -84,6 +84,15 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert sorted(map(tuple, got)) == collocations_by_hand(rows, 20, 50)
 
 
+def test_strong_collocations_need_no_count_of_frequent_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(phrases, "frequent_phrases", lambda *_: pytest.fail("all frequent phrases were counted"))
+    r, strong = random.Random(5), [f"left{i} right{i}" for i in range(6)] + [f"start{i} of end{i}" for i in range(4)] + ["one two three"]
+    rows = [(lang, f"{' '.join(r.choices(['the', 'of', 'and', 'to'], k=6))} {phrase} {r.choice(['the', 'of'])}") for lang in ("en", None) for phrase in strong for _ in range(25)]
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(3), support=20, top=8).collect()
+    assert sorted(map(tuple, got)) == collocations_by_hand(rows, 20, 8)
+
+
 def test_counting_phrases_takes_little_memory():
     r = random.Random(1)
     texts = pa.array([" ".join(str(r.randrange(50_000)) for _ in range(400)) for _ in range(1_000)])
