@@ -10,6 +10,7 @@ space of the open sequences finds the first that fits in logarithmic time.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import string
 from collections.abc import Iterator
@@ -26,9 +27,13 @@ from framestream.session import in_small_batches
 GROUP_DOCS = 4_096
 GROUP_TOKENS = 8_000_000  # a group closes earlier when its documents are long
 WORDS_REMEMBERED = 200_000  # about 40 MB, which a worker keeps while it runs other jobs
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 2_048
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # an apostrophe can belong to a word
 
+# steps that leave lower-case Latin letters as they are and cut them at blanks
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 PACKED = (
     "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -77,6 +82,32 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int, int,
     return pieces
 
 
+def _for_letters(path: str):
+    """The tokenizer of a file without its slow steps, if these are known to do no
+    more than a cut at blanks where a text has only lower-case Latin letters."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_file(path)
+    steps = json.loads(tokenizer.to_str())
+    split, *rest = (steps["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+    cuts_words = split.get("pattern") == {"Regex": _WORDS} and split["behavior"] == "Removed" and split["invert"]
+    to_bytes = len(rest) == 1 and rest[0]["type"] == "ByteLevel" and not rest[0]["add_prefix_space"] and not rest[0]["use_regex"]
+    if (steps["normalizer"] or {}).get("normalizers") != _NORMALIZERS or not cuts_words or not to_bytes:
+        return None
+    tokenizer.normalizer = None
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return tokenizer
+
+
+def _only_letters(text: str) -> bool:
+    """Whether a text has only lower-case Latin-1 letters and blanks."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return text.islower() and text.replace(" ", "").isalpha()
+
+
 class WordTokens:
     """Token ids of texts, with the ids of recent words remembered.
 
@@ -91,6 +122,7 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.for_letters = _for_letters(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -99,7 +131,8 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        fast = self.for_letters is not None and all(map(_only_letters, texts))
+        found = (self.for_letters if fast else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
     def _runs(self, word: str) -> tuple[str, ...]:
@@ -114,7 +147,10 @@ class WordTokens:
 
     def _learn(self, runs: list[str]) -> bool:
         """Remember the ids of runs, unless the tokenizer cuts them otherwise."""
-        joined = b"".join(self._encode([" ".join(runs[at : at + 500]) for at in range(0, len(runs), 500)]))
+        letters = [run for run in runs if run.isalpha() and run.islower()]
+        runs = letters + list(set(runs).difference(letters))
+        parts = (letters, runs[len(letters) :])
+        joined = b"".join(ids for part in parts for ids in self._encode([" ".join(part[at : at + 500]) for at in range(0, len(part), 500)]))
         ends = (4 * (1 + np.flatnonzero(self.ends_run[np.frombuffer(joined, "<u4")]))).tolist()
         if len(ends) != len(runs):
             return False
