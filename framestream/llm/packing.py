@@ -10,6 +10,7 @@ space of the open sequences finds the first that fits in logarithmic time.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import string
@@ -28,6 +29,8 @@ GROUP_DOCS = 4_096
 GROUP_TOKENS = 8_000_000  # a group closes earlier when its documents are long
 WORDS_REMEMBERED = 200_000  # about 40 MB, which a worker keeps while it runs other jobs
 TEXTS_AT_ONCE = 2_048
+TEXTS_CUT_AT_ONCE = 256
+WORDS_AT_ONCE = 16_000  # new words that are encoded together; the tokenizer's results take some hundred bytes a token
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # an apostrophe can belong to a word
 
 # steps that leave lower-case Latin letters as they are and cut them at blanks
@@ -161,6 +164,11 @@ class WordTokens:
         """Make sure that all these words are known."""
         if len(self.known) > WORDS_REMEMBERED:  # known words that come again are mostly frequent, so they stay
             self.known = {word: self.known[word] for word in words if word in self.known}
+        unknown = [word for word in words if word not in self.known]
+        for at in range(0, len(unknown), WORDS_AT_ONCE):
+            self._encode_words(unknown[at : at + WORDS_AT_ONCE])
+
+    def _encode_words(self, words: list[str]) -> None:
         new = {word: self._runs(word) for word in words if word not in self.known}
         if self._learn(list(set().union(*new.values()).difference(self.known))):
             self.known.update((word, b"".join(map(self.known.__getitem__, runs))) for word, runs in new.items() if runs)
@@ -171,15 +179,21 @@ class WordTokens:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
-        split = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.large_string()), " ")
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self._remember(distinct)
-        found = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(words.indices)
-        _, places, data = found.buffers()
-        ends = np.frombuffer(places, np.int64, len(found) + 1)[split.offsets.to_numpy()].tolist()
-        whole = data.to_pybytes() if data else b""
-        return [whole[a:b] for a, b in zip(ends, ends[1:])]
+        parts = []
+        for at in range(0, len(texts), TEXTS_CUT_AT_ONCE):
+            some = pa.array([text.replace("\n", " ") for text in texts[at : at + TEXTS_CUT_AT_ONCE]], pa.large_string())
+            split = pc.split_pattern(some, " ")
+            words = split.flatten().dictionary_encode()
+            parts.append((split.offsets.to_numpy(), words.indices, words.dictionary.to_pylist()))
+        self._remember(list(dict.fromkeys(itertools.chain.from_iterable(distinct for _, _, distinct in parts))))
+        out = []
+        for offsets, indices, distinct in parts:
+            found = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(indices)
+            _, places, data = found.buffers()
+            ends = np.frombuffer(places, np.int64, len(found) + 1)[offsets].tolist()
+            whole = data.to_pybytes() if data else b""
+            out += [whole[a:b] for a, b in zip(ends, ends[1:])]
+        return out
 
 
 @functools.cache
@@ -222,6 +236,7 @@ def _packer(tokenizer_path: str, capacity: int, end_id: int):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 names += part["id"].to_pylist()
                 texts += [ids + end for ids in tokens.ids([text or "" for text in part["text"].to_pylist()])]
+                pa.default_memory_pool().release_unused()  # else the worker keeps it, also while it runs other jobs
                 held += sum(len(ids) for ids in texts[-part.num_rows :]) // 4
                 if len(names) >= GROUP_DOCS or held >= GROUP_TOKENS:
                     yield from close()
